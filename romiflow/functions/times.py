@@ -2,8 +2,11 @@
 
 Values come out as ``timestamp_ntz`` (no zone is ever given). Parsing is strict:
 NULL, empty, ISO-formatted, impossible (31 February) or any other text gives NULL.
-The result does not depend on the session time zone: validity is checked with the
-format parser and the value is assembled from its parts.
+
+The text must have the exact shape of the format; the value is then assembled
+from its fixed-position parts with ``try_make_timestamp_ntz``, which rejects
+impossible dates and times. This is independent of the session time zone and
+several times cheaper than a pattern-driven parse.
 """
 
 from __future__ import annotations
@@ -11,9 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from romiflow.config import SEND_DATE_FORMAT, TOUCH_TIME_FORMAT
-
-_TS_SHAPE = r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
+# dd-MM-yyyy HH:mm:ss and dd-MM-yyyy, digits only.
+_TS_SHAPE = r"^\d{2}-\d{2}-\d{4} \d{2}:\d{2}:\d{2}$"
 _DATE_SHAPE = r"^\d{2}-\d{2}-\d{4}$"
 
 
@@ -21,25 +23,28 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _num(c: Column, pos: int, n: int) -> Column:
+    return c.substr(pos, n).cast("int")
+
+
 def parse_day_first_timestamp(c: Column | str) -> Column:
     """``dd-MM-yyyy HH:mm:ss`` text to ``timestamp_ntz``; anything else is NULL."""
     c = _col(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, _TS_SHAPE, i).cast("int")
-
-    valid = c.rlike(_TS_SHAPE) & F.try_to_timestamp(c, F.lit(TOUCH_TIME_FORMAT)).isNotNull()
     value = F.try_make_timestamp_ntz(
-        part(3), part(2), part(1), part(4), part(5), part(6).cast("decimal(8,6)")
+        _num(c, 7, 4), _num(c, 4, 2), _num(c, 1, 2), _num(c, 12, 2), _num(c, 15, 2),
+        c.substr(18, 2).cast("decimal(8,6)"),
     )
-    return F.when(valid, value)
+    return F.when(c.rlike(_TS_SHAPE) & (_num(c, 18, 2) < 60), value)
 
 
 def parse_day_first_date(c: Column | str) -> Column:
     """``dd-MM-yyyy`` text to a midnight ``timestamp_ntz``; anything else is NULL."""
     c = _col(c)
-    parsed = F.try_to_date(c, SEND_DATE_FORMAT)
-    return F.when(c.rlike(_DATE_SHAPE), parsed).cast("timestamp_ntz")
+    zero = F.lit(0)
+    value = F.try_make_timestamp_ntz(
+        _num(c, 7, 4), _num(c, 4, 2), _num(c, 1, 2), zero, zero, zero.cast("decimal(8,6)")
+    )
+    return F.when(c.rlike(_DATE_SHAPE), value)
 
 
 def bad_time_text(raw: Column | str, parsed: Column) -> Column:

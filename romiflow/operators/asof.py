@@ -75,22 +75,25 @@ def asof_backward(
     )
 
     rk, rt = _as_col(right_key), _as_col(right_time)
-    order_fields = [_as_col(c).alias(f"_o{i}") for i, c in enumerate(right_order)]
+    # A single tie-break column sorts as a primitive; several sort as a struct.
+    if len(right_order) == 1:
+        order = _as_col(right_order[0])
+    else:
+        order = F.struct(*[_as_col(c).alias(f"_o{i}") for i, c in enumerate(right_order)])
     rhs = right.where(rk.isNotNull() & rt.isNotNull()).select(
         rk.cast("string").alias("_ak"),
         _bucket(rt, bucket_days).alias("_ab"),
         rt.cast("timestamp_ntz").alias("_at"),
-        F.struct(*order_fields).alias("_ao"),
+        order.alias("_ao"),
         F.struct(*[F.col(c) for c in payload]).alias("_ap"),
     )
     rec = F.struct("_at", "_ao", "_ap")
 
     # Latest right row per (key, bucket), carried to the later buckets that hold left rows.
     right_buckets = rhs.groupBy("_ak", "_ab").agg(F.max(rec).alias("_m"))
-    rec_type = right_buckets.schema["_m"].dataType
     left_buckets = lhs.where(F.col("_ak").isNotNull()).select("_ak", "_ab").distinct()
     per_bucket = right_buckets.select("_ak", "_ab", F.lit(1).alias("_s"), "_m").unionByName(
-        left_buckets.select("_ak", "_ab", F.lit(0).alias("_s"), F.lit(None).cast(rec_type).alias("_m"))
+        left_buckets.select("_ak", "_ab", F.lit(0).alias("_s")), allowMissingColumns=True
     )
     w_carry = Window.partitionBy("_ak").orderBy("_ab", "_s").rowsBetween(Window.unboundedPreceding, 0)
     carried = (

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from romiflow.plans import lookups, mart, staging
+from romiflow.plans import direct, lookups, mart, staging
 from romiflow.sources.tables import MART_SOURCES, read_source
 
 
@@ -82,3 +82,31 @@ def priced_sends(spark: SparkSession, folder: str) -> DataFrame:
 
 def retention_attribution_detail(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.retention_attribution_detail(*_src(spark, folder, "conversions", "touches"))
+
+
+def leads_direct(spark: SparkSession, folder: str) -> DataFrame:
+    return direct.leads_direct(*_src(spark, folder, "touches"))
+
+
+def sales_direct(spark: SparkSession, folder: str) -> DataFrame:
+    return direct.sales_direct(*_src(spark, folder, "conversions"))
+
+
+def retention_revenue_direct(spark: SparkSession, folder: str) -> DataFrame:
+    return direct.retention_revenue_direct(*_src(spark, folder, "conversions", "touches"))
+
+
+def email_cost_direct(spark: SparkSession, folder: str) -> DataFrame:
+    return direct.email_cost_direct(*_src(spark, folder, "messages", "touches", "email_rates"))
+
+
+def sms_cost_direct(spark: SparkSession, folder: str) -> DataFrame:
+    return direct.sms_cost_direct(*_src(spark, folder, "messages", "touches", "sms_rates"))
+
+
+def email_rate_interval_join(spark: SparkSession, folder: str) -> DataFrame:
+    return direct.email_rate_interval_join(*_src(spark, folder, "messages", "email_rates"))
+
+
+def partner_mart_direct(spark: SparkSession, folder: str) -> DataFrame:
+    return direct.partner_mart_direct(*_mart_sources(spark, folder))
