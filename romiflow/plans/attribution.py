@@ -85,16 +85,19 @@ def attribution_events(
     conversions: DataFrame | None = None,
     *,
     allow: Column | None = None,
-    send_actions: Sequence[str] = SEND_ACTIONS,
+    send_actions: Sequence[str] | None = SEND_ACTIONS,
 ) -> DataFrame:
     """Sends and retention sales as one event frame, so they are attributed in one pass.
 
     Columns: ``kind`` (send action or ``retention``), ``event_id``, ``user``,
     ``event_time``, ``event_country`` and ``revenue`` (conversions only).
+    ``send_actions`` selects the send channels; ``None`` keeps every send.
     """
     parts = []
     if messages is not None:
-        sends = send_log(messages).where(F.col("action").isin(*send_actions))
+        sends = send_log(messages)
+        if send_actions is not None:
+            sends = sends.where(F.col("action").isin(*send_actions))
         parts.append(
             sends.select(
                 F.col("action").alias("kind"),

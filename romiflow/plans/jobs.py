@@ -8,8 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from romiflow.plans import direct, lookups, mart, staging
-from romiflow.sources.tables import MART_SOURCES, read_source
+from romiflow.config import KNOWN_SOURCES
+from romiflow.functions.campaigns import strict_allow_list
+from romiflow.plans import audits, direct, lookups, mart, reports, staging
+from romiflow.sources.tables import MART_SOURCES, SOURCES, read_source
+from romiflow.sources.typed import typed_messages, typed_touches
 
 
 def _src(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -110,3 +113,158 @@ def email_rate_interval_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def partner_mart_direct(spark: SparkSession, folder: str) -> DataFrame:
     return direct.partner_mart_direct(*_mart_sources(spark, folder))
+
+
+def _tables(spark: SparkSession, folder: str, names=SOURCES) -> dict[str, DataFrame]:
+    return {n: read_source(spark, folder, n) for n in names}
+
+
+def touches_typed(spark: SparkSession, folder: str) -> DataFrame:
+    return typed_touches(*_src(spark, folder, "touches"))
+
+
+def messages_typed(spark: SparkSession, folder: str) -> DataFrame:
+    return typed_messages(*_src(spark, folder, "messages"))
+
+
+def table_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.table_audit(_tables(spark, folder))
+
+
+def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.duplicate_rows_report(_tables(spark, folder))
+
+
+def invalid_source_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.invalid_source_rows(*_src(spark, folder, "touches", "messages"))
+
+
+def orphan_conversions(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.orphan_conversions(*_src(spark, folder, "conversions", "touches"))
+
+
+def campaign_label_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.campaign_label_mismatch(*_src(spark, folder, "conversions"))
+
+
+def multi_partner_users(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.multi_partner_users(*_src(spark, folder, "touches"))
+
+
+def partner_key_build(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.partner_key_build(*_src(spark, folder, "acquisitions"))
+
+
+def partner_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.partner_dimension(*_src(spark, folder, "touches", "conversions", "acquisitions", "ad_events"))
+
+
+def unique_leads_by_partner(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.unique_leads_by_partner(*_src(spark, folder, "touches"))
+
+
+def unique_leads_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.unique_leads_approx(*_src(spark, folder, "touches"))
+
+
+def send_attribution_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.send_attribution_summary(*_src(spark, folder, "messages", "touches"))
+
+
+def retention_by_last_source(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.retention_by_last_source(*_src(spark, folder, "conversions", "touches"))
+
+
+def unpriced_sends(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.unpriced_sends(*_src(spark, folder, "messages", "touches", "email_rates", "sms_rates"))
+
+
+def rate_card_check(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.rate_card_check(*_src(spark, folder, "email_rates", "sms_rates"))
+
+
+def attributed_staging(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The seven attributed staging tables by name."""
+    t, m, c, a, ad, e, s = _mart_sources(spark, folder)
+    return {
+        "leads_by_partner": staging.leads_by_partner(t),
+        "new_user_sales": staging.new_user_sales(c),
+        "retention_revenue": staging.retention_revenue(c, t),
+        "acquisition_cost": staging.acquisition_cost(a),
+        "email_cost": staging.email_cost(m, t, e),
+        "sms_cost": staging.sms_cost(m, t, s),
+        "ad_revenue": staging.ad_revenue(ad),
+    }
+
+
+def lost_mart_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.lost_mart_keys(attributed_staging(spark, folder))
+
+
+def mode_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    t, m, c, a, ad, e, s = _mart_sources(spark, folder)
+    tables = attributed_staging(spark, folder)
+    tables.update({
+        "leads_direct": direct.leads_direct(t),
+        "sales_direct": direct.sales_direct(c),
+        "retention_revenue_direct": direct.retention_revenue_direct(c, t),
+        "email_cost_direct": direct.email_cost_direct(m, t, e),
+        "sms_cost_direct": direct.sms_cost_direct(m, t, s),
+    })
+    return audits.mode_reconciliation(tables)
+
+
+def sales_strict(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.new_user_sales(*_src(spark, folder, "conversions"), allow=strict_allow_list())
+
+
+def retention_revenue_strict(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.retention_revenue(*_src(spark, folder, "conversions", "touches"), allow=strict_allow_list())
+
+
+def retention_revenue_known_sources(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.retention_revenue(*_src(spark, folder, "conversions", "touches"), sources=KNOWN_SOURCES)
+
+
+def report_leads_page(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.report_page(partner_mart(spark, folder), "leads")
+
+
+def report_sales_retention_page(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.report_page(partner_mart(spark, folder), "sales_retention")
+
+
+def report_ads_page(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.report_page(partner_mart(spark, folder), "ads")
+
+
+def report_overview_page(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.report_page(partner_mart(spark, folder), "overview")
+
+
+def top_partners_by_profit(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_partners_by_profit(partner_mart(spark, folder))
+
+
+def mart_slice(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.mart_slice(partner_mart(spark, folder), countries=("mx", "co"))
+
+
+def mart_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.mart_rollup(mart.mart_base(*_mart_sources(spark, folder)))
+
+
+def mart_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.mart_date_range(*_mart_sources(spark, folder), start="2025-07-01", end="2026-01-01")
+
+
+def mart_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.mart_monthly(*_mart_sources(spark, folder))
+
+
+def partner_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.partner_daily_metrics(*_src(spark, folder, "touches", "conversions", "acquisitions"))
+
+
+def sms_cost_fx(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.sms_cost_fx(*_src(spark, folder, "messages", "touches", "sms_rates", "fx_rates"))

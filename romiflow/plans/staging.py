@@ -49,9 +49,10 @@ def lead_counts(rows: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     )
 
 
-def leads_base(touches: DataFrame) -> DataFrame:
+def leads_base(touches: DataFrame, by: Sequence[Column] = ()) -> DataFrame:
+    """Lead counts per partner and country, and per any extra ``by`` columns."""
     rows = lead_rows(touches).where(F.col("affid").isNotNull() & F.col("country").isNotNull())
-    return lead_counts(rows, [F.col("affid").alias("partner_id"), "country"])
+    return lead_counts(rows, [*by, F.col("affid").alias("partner_id"), "country"])
 
 
 def leads_by_partner(touches: DataFrame) -> DataFrame:
@@ -64,12 +65,12 @@ def cpa_sales_rows(conversions: DataFrame, allow: Column | None = None) -> DataF
     return conversions.where((F.col("sub_id_4") == CPA) & (F.col("status") == "sale") & allow)
 
 
-def sales_base(conversions: DataFrame, allow: Column | None = None) -> DataFrame:
-    """Exact-decimal ``revenue`` and ``sales`` per partner and country."""
+def sales_base(conversions: DataFrame, allow: Column | None = None, by: Sequence[Column] = ()) -> DataFrame:
+    """Exact-decimal ``revenue`` and ``sales`` per partner and country (and ``by``)."""
     rows = cpa_sales_rows(conversions, allow).where(
         F.col("sub_id_5").isNotNull() & F.col("country").isNotNull()
     )
-    return rows.groupBy(F.col("sub_id_5").alias("partner_id"), "country").agg(
+    return rows.groupBy(*by, F.col("sub_id_5").alias("partner_id"), "country").agg(
         F.count("conversion_id").alias("sales"), money_total("revenue").alias("revenue")
     )
 
@@ -80,11 +81,11 @@ def new_user_sales(conversions: DataFrame, allow: Column | None = None) -> DataF
     return b.select(*K, "sales", as_double(F.col("revenue")).alias("revenue"))
 
 
-def acquisition_base(acquisitions: DataFrame) -> DataFrame:
+def acquisition_base(acquisitions: DataFrame, by: Sequence[Column] = ()) -> DataFrame:
     rows = acquisitions.where(
         (F.col("status") == 1) & F.col("partner_full_id").isNotNull() & F.col("country").isNotNull()
     )
-    return rows.groupBy(F.col("partner_full_id").alias("partner_id"), "country").agg(
+    return rows.groupBy(*by, F.col("partner_full_id").alias("partner_id"), "country").agg(
         money_total("revenue").alias("cost_cpa")
     )
 
@@ -95,13 +96,13 @@ def acquisition_cost(acquisitions: DataFrame) -> DataFrame:
     return b.select(*K, as_double(F.col("cost_cpa")).alias("cost_cpa"))
 
 
-def ad_base(ad_events: DataFrame) -> DataFrame:
+def ad_base(ad_events: DataFrame, by: Sequence[Column] = ()) -> DataFrame:
     rows = ad_events.where(
         (F.col("event_name") == AD_IMPRESSION)
         & (F.col("aff_id") != NOT_SET_PARTNER)
         & F.col("country").isNotNull()
     )
-    return rows.groupBy(F.col("aff_id").alias("partner_id"), "country").agg(
+    return rows.groupBy(*by, F.col("aff_id").alias("partner_id"), "country").agg(
         money_total("total_revenue").alias("adsense_revenue")
     )
 
@@ -134,7 +135,7 @@ def credited_events(
     return credited
 
 
-def attributed_base(credited: DataFrame) -> DataFrame:
+def attributed_base(credited: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Retention revenue, email cost and SMS cost (in UAH) per partner and country.
 
     Retention sales take the conversion's country; sends take the owner's.
@@ -143,14 +144,14 @@ def attributed_base(credited: DataFrame) -> DataFrame:
     kind = F.col("kind")
     country = F.when(kind == RETENTION, F.col("event_country")).otherwise(F.col("owner_country"))
     rows = credited.select(
-        F.col("owner_partner").alias("partner_id"), country.alias("country"), "kind",
+        *by, F.col("owner_partner").alias("partner_id"), country.alias("country"), "kind",
         "revenue", "email_usd", "sms_uah",
     ).where(F.col("country").isNotNull())
 
     def total(when_kind: str, value: str) -> Column:
         return F.coalesce(F.sum(F.when(kind == when_kind, money(value))), F.lit(0).cast(MONEY))
 
-    return rows.groupBy(*K).agg(
+    return rows.groupBy(*by, *K).agg(
         total(RETENTION, "revenue").alias("retention_revenue"),
         F.count_if(kind == RETENTION).alias("n_retention"),
         total("email", "email_usd").alias("cost_email"),
