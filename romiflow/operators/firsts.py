@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], fn) -> DataFrame:
-    rest = [c for c in values if c not in order]
+    order = [c for c in order if c not in keys]
+    rest = [c for c in values if c not in order and c not in keys]
     picked = fn(F.struct(*[F.col(c) for c in [*order, *rest]])).alias("_pick")
     out = df.groupBy(*keys).agg(picked)
-    return out.select(*keys, *[F.col(f"_pick.{c}").alias(c) for c in values])
+    return out.select(*keys, *[F.col(f"_pick.{c}").alias(c) for c in values if c not in keys])
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:

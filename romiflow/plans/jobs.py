@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from romiflow.config import KNOWN_SOURCES
 from romiflow.functions.campaigns import strict_allow_list
-from romiflow.plans import audits, direct, lookups, mart, reports, staging
+from romiflow.plans import audits, direct, layers, lookups, mart, reports, staging, upserts
+from romiflow.session import job_dir
 from romiflow.sources.tables import MART_SOURCES, SOURCES, read_source
 from romiflow.sources.typed import typed_messages, typed_touches
 
@@ -268,3 +269,33 @@ def partner_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def sms_cost_fx(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sms_cost_fx(*_src(spark, folder, "messages", "touches", "sms_rates", "fx_rates"))
+
+
+def raw_layer_load(spark: SparkSession, folder: str) -> DataFrame:
+    out = job_dir(spark, "raw_layer_load", folder)
+    return layers.raw_layer_load(spark, _tables(spark, folder), f"{out}/raw")
+
+
+def staging_layer_build(spark: SparkSession, folder: str) -> DataFrame:
+    out = job_dir(spark, "staging_layer_build", folder)
+    return layers.staging_layer_build(_tables(spark, folder, MART_SOURCES), f"{out}/staging")
+
+
+def staging_preview(spark: SparkSession, folder: str) -> DataFrame:
+    return layers.staging_preview(attributed_staging(spark, folder))
+
+
+def dashboard_export(spark: SparkSession, folder: str) -> DataFrame:
+    out = job_dir(spark, "dashboard_export", folder)
+    return layers.dashboard_export(partner_mart(spark, folder), f"{out}/export")
+
+
+def layered_run(spark: SparkSession, folder: str) -> DataFrame:
+    out = job_dir(spark, "layered_run", folder)
+    return layers.layered_run(spark, _tables(spark, folder, MART_SOURCES), out)
+
+
+def conversions_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    table = upserts.ConversionTable(spark, job_dir(spark, "conversions_upsert", folder))
+    table.merge(read_source(spark, folder, "conversions"), batch_id=f"{folder.rstrip('/')}/conversions.parquet")
+    return table.current()

@@ -48,6 +48,11 @@ MART_SOURCES = (
 )
 
 
+def column_names(name: str) -> list[str]:
+    """Column names of a source, in order (no session needed)."""
+    return [part.strip().split(" ")[0] for part in SCHEMAS[name].split(",")]
+
+
 def schema_of(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
