@@ -145,3 +145,20 @@ def partner_mart(
     """The 25-column attributed mart, rounded to 4 places."""
     base = mart_base(touches, messages, conversions, acquisitions, ad_events, email_rates, sms_rates)
     return derived_columns(base)
+
+
+NEW_USER_COLUMNS = ("partner_id", "country", "all_leads", "sales", "revenue", "cost_cpa", "profit", "romi_new_user")
+
+
+def new_user_romi(touches: DataFrame, conversions: DataFrame, acquisitions: DataFrame) -> DataFrame:
+    """New-user profit and return on acquisition spend per partner and country.
+
+    The lead spine with CPA sales and acquisition cost only; no attribution is
+    needed. Money and ratios are rounded to 4 places, halves to even.
+    """
+    base = join_on_spine(leads_base(touches), [sales_base(conversions), acquisition_base(acquisitions)])
+    rev, cpa = F.col("revenue"), F.col("cost_cpa")
+    return base.select(
+        *K, "all_leads", "sales", round4(rev).alias("revenue"), round4(cpa).alias("cost_cpa"),
+        round4(rev - cpa).alias("profit"), round4(div_exact(rev - cpa, cpa, 100)).alias("romi_new_user"),
+    )
