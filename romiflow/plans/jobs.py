@@ -12,6 +12,8 @@ from romiflow.config import KNOWN_SOURCES
 from romiflow.functions.campaigns import strict_allow_list
 from romiflow.plans import audits, direct, layers, lookups, mart, reports, staging, upserts
 from romiflow.session import job_dir
+from romiflow.streaming import aggregates as stream_aggregates
+from romiflow.streaming import incremental, mart_stream
 from romiflow.sources.tables import MART_SOURCES, SOURCES, read_source
 from romiflow.sources.typed import typed_messages, typed_touches
 
@@ -299,3 +301,45 @@ def conversions_upsert(spark: SparkSession, folder: str) -> DataFrame:
     table = upserts.ConversionTable(spark, job_dir(spark, "conversions_upsert", folder))
     table.merge(read_source(spark, folder, "conversions"), batch_id=f"{folder.rstrip('/')}/conversions.parquet")
     return table.current()
+
+
+def stream_touches_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_aggregates.touches_ingest(spark, folder, job_dir(spark, "stream_touches_ingest", folder))
+
+
+def stream_conversions_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_aggregates.conversions_upsert(spark, folder, job_dir(spark, "stream_conversions_upsert", folder))
+
+
+def stream_new_user_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_aggregates.new_user_sales(spark, folder, job_dir(spark, "stream_new_user_sales", folder))
+
+
+def stream_ad_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_aggregates.ad_revenue(spark, folder, job_dir(spark, "stream_ad_revenue", folder))
+
+
+def _incremental(spark: SparkSession, folder: str, job: str, names) -> incremental.IncrementalMart:
+    cards = _src(spark, folder, "email_rates", "sms_rates")
+    return mart_stream.run_incremental_stream(spark, folder, job_dir(spark, job, folder), names, *cards)
+
+
+def stream_retention_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    inc = _incremental(spark, folder, "stream_retention_revenue", ("touches", "conversions"))
+    return incremental.retention_table(inc)
+
+
+def stream_send_cost(spark: SparkSession, folder: str) -> DataFrame:
+    inc = _incremental(spark, folder, "stream_send_cost", ("touches", "messages"))
+    return incremental.send_cost_table(inc)
+
+
+def stream_partner_mart(spark: SparkSession, folder: str) -> DataFrame:
+    return _incremental(spark, folder, "stream_partner_mart", incremental.STREAMED).mart()
+
+
+def incremental_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    e, s = _src(spark, folder, "email_rates", "sms_rates")
+    inc = incremental.IncrementalMart(spark, f"{job_dir(spark, 'incremental_mart_refresh', folder)}/state", e, s)
+    inc.apply(_tables(spark, folder, incremental.STREAMED), batch_id=f"{folder.rstrip('/')}:all")
+    return inc.mart()
