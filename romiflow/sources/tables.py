@@ -42,6 +42,16 @@ SCHEMAS: dict[str, str] = {
 
 SOURCES = tuple(SCHEMAS)
 
+# Row identity columns used to spread a single-split fact table evenly without
+# a sort; dimension tables (rate cards, FX) are never spread.
+SPREAD_KEYS: dict[str, tuple[str, ...]] = {
+    "touches": ("export_row",),
+    "messages": ("id", "subid"),
+    "conversions": ("conversion_id", "updated_at"),
+    "acquisitions": ("id",),
+    "ad_events": ("date", "aff_id", "event_name"),
+}
+
 # The seven sources the mart is built from (the FX table is only for historical conversion).
 MART_SOURCES = (
     "touches", "messages", "conversions", "acquisitions", "ad_events", "email_rates", "sms_rates",
@@ -61,9 +71,22 @@ def source_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one source table from ``folder`` with its declared schema."""
-    return spark.read.schema(schema_of(name)).parquet(source_path(folder, name))
+def read_source(spark: SparkSession, folder: str, name: str, *, spread: bool = True) -> DataFrame:
+    """Read one source table from ``folder`` with its declared schema.
+
+    A small table stored as a single unsplittable file scans in one task, which
+    would leave the parsing and hashing before the first shuffle on one core.
+    With ``spread``, such a scan is redistributed over the session's default
+    parallelism. Large inputs already scan in at least that many splits and are
+    left as they are, so this never adds a shuffle at scale.
+    """
+    df = spark.read.schema(schema_of(name)).parquet(source_path(folder, name))
+    keys = SPREAD_KEYS.get(name)
+    if spread and keys:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores, *keys)
+    return df
 
 
 def read_sources(spark: SparkSession, folder: str, names: Iterable[str] = SOURCES) -> dict[str, DataFrame]:
