@@ -6,6 +6,8 @@ Every job takes ``(spark, folder)``, where ``folder`` holds one
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from romiflow.config import KNOWN_SOURCES
@@ -14,6 +16,7 @@ from romiflow.plans import audits, direct, layers, lookups, mart, reports, stagi
 from romiflow.session import job_dir
 from romiflow.streaming import aggregates as stream_aggregates
 from romiflow.streaming import incremental, mart_stream
+from romiflow.sources.exports import read_exports
 from romiflow.sources.tables import MART_SOURCES, SOURCES, read_source
 from romiflow.sources.typed import typed_messages, typed_touches
 
@@ -278,6 +281,17 @@ def raw_layer_load(spark: SparkSession, folder: str) -> DataFrame:
     return layers.raw_layer_load(spark, _tables(spark, folder), f"{out}/raw")
 
 
+def export_layered_run(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """The layered run (raw, staging, mart, export) starting from the raw semicolon exports.
+
+    ``paths`` maps each of the seven mart sources to its export file or folder.
+    The exports are scanned once into the persisted raw layer; every later
+    layer reads Parquet.
+    """
+    tag = ";".join(f"{name}={paths[name]}" for name in sorted(paths))
+    return layers.layered_run(spark, read_exports(spark, paths), job_dir(spark, "export_layered_run", tag))
+
+
 def staging_layer_build(spark: SparkSession, folder: str) -> DataFrame:
     out = job_dir(spark, "staging_layer_build", folder)
     return layers.staging_layer_build(_tables(spark, folder, MART_SOURCES), f"{out}/staging")
