@@ -12,7 +12,8 @@ time order, which is linear.
 
 A single window partitioned by key would put a hot key (a monitoring account
 can own a third of all rows) into one task, and AQE does not split windows.
-So the window is partitioned by ``(key, time bucket)``. The right row that a
+So the window is partitioned by ``(key, time bucket)``, an hour of wall-clock
+time by default. The right row that a
 bucket inherits from earlier buckets is found on a much smaller table, the
 latest right row per ``(key, bucket)``, and injected at the head of the
 bucket as a synthetic row. Every shuffle is then bounded by the rows of one
@@ -36,9 +37,14 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _bucket(t: Column, bucket_days: int) -> Column:
-    # to_date of a timestamp_ntz is its wall-clock date, independent of the session zone.
-    return F.floor(F.unix_date(F.to_date(t)) / F.lit(bucket_days)).cast("long")
+def _bucket(t: Column, bucket_seconds: int) -> Column:
+    # Wall-clock seconds since 1970-01-01 00:00, independent of the session zone
+    # (to_date of a timestamp_ntz is its wall-clock date), so buckets follow time order.
+    wall = (
+        F.unix_date(F.to_date(t)).cast("long") * F.lit(86400)
+        + F.hour(t) * F.lit(3600) + F.minute(t) * F.lit(60) + F.second(t)
+    )
+    return F.floor(wall / F.lit(bucket_seconds)).cast("long")
 
 
 def asof_backward(
@@ -53,14 +59,15 @@ def asof_backward(
     payload: Sequence[str],
     prefix: str,
     matched: str | None = None,
-    bucket_days: int = 1,
+    bucket_seconds: int = 3600,
 ) -> DataFrame:
     """Add ``prefix + name`` for each ``payload`` column of the matching right row.
 
     ``right_order`` breaks ties on equal time (greatest wins). ``matched``, if
     given, names a boolean column that is true when a right row was found.
     Right rows with a NULL key or time are ignored; left rows with a NULL key
-    or time get no match.
+    or time get no match. ``bucket_seconds`` is the width of the time buckets
+    the running window is split into; any width gives the same result.
     """
     left_cols = left.columns
     lk, lt = _as_col(left_key), _as_col(left_time)
@@ -69,7 +76,7 @@ def asof_backward(
     lhs = left.select(
         *[F.col(c) for c in left_cols],
         F.when(valid, lk.cast("string")).alias("_ak"),
-        F.when(valid, _bucket(lt, bucket_days)).otherwise(spread).alias("_ab"),
+        F.when(valid, _bucket(lt, bucket_seconds)).otherwise(spread).alias("_ab"),
         F.when(valid, lt.cast("timestamp_ntz")).alias("_at"),
         F.lit(1).alias("_as"),
     )
@@ -82,7 +89,7 @@ def asof_backward(
         order = F.struct(*[_as_col(c).alias(f"_o{i}") for i, c in enumerate(right_order)])
     rhs = right.where(rk.isNotNull() & rt.isNotNull()).select(
         rk.cast("string").alias("_ak"),
-        _bucket(rt, bucket_days).alias("_ab"),
+        _bucket(rt, bucket_seconds).alias("_ab"),
         rt.cast("timestamp_ntz").alias("_at"),
         order.alias("_ao"),
         F.struct(*[F.col(c) for c in payload]).alias("_ap"),

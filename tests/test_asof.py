@@ -35,8 +35,8 @@ def run(spark, left, right, **kw):
     return got
 
 
-def day(d, h=0, m=0):
-    return dt.datetime(2025, 1, 1) + dt.timedelta(days=d, hours=h, minutes=m)
+def day(d, h=0, m=0, s=0):
+    return dt.datetime(2025, 1, 1) + dt.timedelta(days=d, hours=h, minutes=m, seconds=s)
 
 
 def test_edge_cases(spark):
@@ -64,15 +64,19 @@ def test_edge_cases(spark):
     assert got[1] == [(2, None)] and got[3] == [(2, None)] and got[4] == [(3, "google")] and got[7] == [(4, "CPA")] * 2
 
 
-@pytest.mark.parametrize("bucket_days", [1, 3, 40])
-def test_random_against_brute_force(spark, bucket_days):
-    rnd = random.Random(7 + bucket_days)
+def _when(rnd, days):
+    if rnd.random() < 0.05:
+        return None
+    return day(rnd.randint(0, days), rnd.randint(0, 23), rnd.choice([0, 0, 59, rnd.randint(0, 59)]), rnd.randint(0, 1))
+
+
+@pytest.mark.parametrize("bucket_seconds", [60, 3600, 86400, 3 * 86400, 40 * 86400])
+def test_random_against_brute_force(spark, bucket_seconds):
+    rnd = random.Random(bucket_seconds)
     keys = ["hot"] * 6 + ["k1", "k2", "k3", None]
-    right = [(rnd.choice(keys), day(rnd.randint(0, 60), rnd.randint(0, 23)) if rnd.random() > 0.05 else None,
-              i, rnd.choice(["CPA", "google", None])) for i in range(400)]
-    left = [(i, rnd.choice(keys), day(rnd.randint(0, 70), rnd.randint(0, 23)) if rnd.random() > 0.05 else None)
-            for i in range(300)]
-    assert run(spark, left, right, bucket_days=bucket_days) == brute(left, right)
+    right = [(rnd.choice(keys), _when(rnd, 60), i, rnd.choice(["CPA", "google", None])) for i in range(400)]
+    left = [(i, rnd.choice(keys), _when(rnd, 70)) for i in range(300)]
+    assert run(spark, left, right, bucket_seconds=bucket_seconds) == brute(left, right)
 
 
 def test_row_count_and_partitioning_do_not_change_results(spark):

@@ -100,3 +100,11 @@ def test_round_trip_equals_parquet_sources(spark, data_dir, scratch):
             position = F.row_number().over(Window.orderBy("export_row")).cast("bigint")
             src = src.withColumn("export_row", position)
         assert sorted(map(tuple, back[name].collect()), key=repr) == sorted(map(tuple, src.collect()), key=repr), name
+
+
+def test_byte_order_mark_before_header_is_accepted(spark, scratch):
+    with open(f"{scratch}/sms.csv", "wb") as fh:
+        fh.write(("\ufeff" + EXPORT_HEADERS["sms_rates"] + "\nph;2023-06-01;2024-10-26;0.32\n").encode("utf-8"))
+    assert read_export(spark, f"{scratch}/sms.csv", "sms_rates").collect() == [
+        ("ph", dt.date(2023, 6, 1), dt.date(2024, 10, 26), 0.32)
+    ]
