@@ -17,7 +17,6 @@ from pyspark.sql.window import Window
 
 from romiflow.functions.keys import network_of
 from romiflow.functions.money import as_double, money
-from romiflow.functions.times import parse_day_first_date, parse_day_first_timestamp
 from romiflow.operators.rates import effective_rate
 from romiflow.plans.attribution import attribute, attribution_events
 from romiflow.plans.mart import BASE_MEASURES, COUNT_MEASURES, MART_COLUMNS, MONEY_MEASURES, derived_columns, join_on_spine
@@ -32,6 +31,8 @@ from romiflow.plans.staging import (
     sales_base,
     sms_usd,
 )
+from romiflow.sources.tables import PART_COL
+from romiflow.sources.typed import send_date, touch_time
 
 PAGES = {
     "leads": ("registrations", "all_leads", "unique_pct", "cr_pct", "epl_primary", "epl_total"),
@@ -123,23 +124,31 @@ def mart_date_range(
     def in_range(t: Column) -> Column:
         return (t >= lo) & (t < hi)
 
-    touch_time = parse_day_first_timestamp("created_at")
+    def range_months(df: DataFrame, upper_only: bool = False) -> DataFrame:
+        # On a month-partitioned layer, keep only the months the range touches (prunes folders).
+        if PART_COL not in df.columns:
+            return df
+        m = F.col(PART_COL)
+        below = m < hi.cast("date")
+        return df.where(below if upper_only else below & (m >= F.trunc(lo.cast("date"), "month")))
+
+    t_time = touch_time(touches)
     spine = (
-        lead_rows(touches)
-        .where((touch_time < hi) & F.col("affid").isNotNull() & F.col("country").isNotNull())
+        lead_rows(range_months(touches, upper_only=True))
+        .where((t_time < hi) & F.col("affid").isNotNull() & F.col("country").isNotNull())
         .select(F.col("affid").alias("partner_id"), "country")
         .distinct()
     )
-    leads = leads_base(touches.where(in_range(touch_time)))
-    sends = messages.where(in_range(parse_day_first_date("date")))
-    sales_rows = conversions.where(in_range(F.col("created_at")))
+    leads = leads_base(range_months(touches).where(in_range(t_time)))
+    sends = range_months(messages).where(in_range(send_date(messages)))
+    sales_rows = range_months(conversions).where(in_range(F.col("created_at")))
     credited = credited_events(touches, sends, sales_rows, email_rates, sms_rates)
     parts = [
         leads,
         sales_base(sales_rows),
         attributed_base(credited).select(*K, "retention_revenue", "cost_email", "sms_uah"),
-        acquisition_base(acquisitions.where(in_range(F.col("created_at")))),
-        ad_base(ad_events.where(in_range(F.col("date").cast("timestamp_ntz")))),
+        acquisition_base(range_months(acquisitions).where(in_range(F.col("created_at")))),
+        ad_base(range_months(ad_events).where(in_range(F.col("date").cast("timestamp_ntz")))),
     ]
     return derived_columns(join_on_spine(spine, parts))
 
@@ -180,7 +189,7 @@ def mart_monthly(
     def month(t: Column) -> Column:
         return F.trunc(F.to_date(t), "month")
 
-    touch_month = month(parse_day_first_timestamp("created_at"))
+    touch_month = month(touch_time(touches))
     credited = credited_events(touches, messages, conversions, email_rates, sms_rates)
     credited = credited.withColumn("month", month(F.col("event_time"))).where(F.col("month").isNotNull())
     parts = [
@@ -201,7 +210,7 @@ def mart_monthly(
 
 def partner_daily_metrics(touches: DataFrame, conversions: DataFrame, acquisitions: DataFrame) -> DataFrame:
     """Daily leads, CPA sales, revenue and acquisition cost per partner and country."""
-    touch_day = F.to_date(parse_day_first_timestamp("created_at"))
+    touch_day = F.to_date(touch_time(touches))
     parts = [
         leads_base(touches.where(touch_day.isNotNull()), by=[touch_day.alias("day")]),
         sales_base(conversions.where(F.col("created_at").isNotNull()), by=[F.to_date("created_at").alias("day")]),

@@ -58,6 +58,18 @@ MART_SOURCES = (
 )
 
 
+# The raw layer is partitioned by the first day of each fact row's own month
+# (from this column), so date-ranged jobs over it read only their months' folders.
+PART_COL = "part_month"
+PART_SOURCES = {
+    "touches": "created_at",
+    "messages": "date",
+    "conversions": "created_at",
+    "acquisitions": "created_at",
+    "ad_events": "date",
+}
+
+
 def column_names(name: str) -> list[str]:
     """Column names of a source, in order (no session needed)."""
     return [part.strip().split(" ")[0] for part in SCHEMAS[name].split(",")]

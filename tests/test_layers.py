@@ -54,3 +54,31 @@ def test_layered_run_is_rerun_safe(spark, data_dir, scratch):
     assert len(glob.glob(f"{scratch}/export/*.csv")) == 1
     for name in ("touches", "messages"):
         assert spark.read.parquet(f"{scratch}/raw/{name}").count() == tables[name].count()
+
+
+def test_reports_over_the_month_partitioned_raw_layer(spark, data_dir, scratch):
+    from romiflow.plans import reports
+    from romiflow.sources.tables import PART_SOURCES
+
+    folder = f"{data_dir}/odd"
+    tables = {n: read_source(spark, folder, n) for n in MART_SOURCES}
+    layers.raw_layer_load(spark, tables, f"{scratch}/raw").collect()
+    for name in PART_SOURCES:
+        assert glob.glob(f"{scratch}/raw/{name}/part_month=*"), name
+    raw = layers.read_layer(spark, f"{scratch}/raw", MART_SOURCES)
+    src = [tables[n] for n in MART_SOURCES]
+    typed = [raw[n] for n in MART_SOURCES]
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=repr)
+
+    ranged = reports.mart_date_range(*typed, start="2025-07-01", end="2026-01-01")
+    assert rows(ranged) == rows(reports.mart_date_range(*src, start="2025-07-01", end="2026-01-01"))
+    assert len(rows(ranged)) > 0
+    assert rows(reports.mart_monthly(*typed)) == rows(reports.mart_monthly(*src))
+    daily = [raw["touches"], raw["conversions"], raw["acquisitions"]]
+    assert rows(reports.partner_daily_metrics(*daily)) == rows(
+        reports.partner_daily_metrics(tables["touches"], tables["conversions"], tables["acquisitions"])
+    )
+    plan = ranged._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(part_month" in plan
