@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from romiflow.config import KNOWN_SOURCES
 from romiflow.functions.campaigns import strict_allow_list
-from romiflow.plans import audits, direct, layers, lookups, mart, reports, staging, upserts
+from romiflow.plans import audits, cohorts, direct, layers, lookups, mart, reports, staging, upserts
 from romiflow.session import job_dir
 from romiflow.streaming import aggregates as stream_aggregates
 from romiflow.streaming import incremental, mart_stream
@@ -61,6 +61,10 @@ def partner_mart(spark: SparkSession, folder: str) -> DataFrame:
     return mart.partner_mart(*_mart_sources(spark, folder))
 
 
+def retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.retention_cohorts(*_src(spark, folder, "conversions", "touches"))
+
+
 def user_owner(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.user_owner(*_src(spark, folder, "touches"))
 
