@@ -48,6 +48,10 @@ HEADER_RENAMES = {"partner.id": "network_id", "dt_from (>=)": "dt_from", "dt_to
 # Sources whose file order is data: the derived line position column.
 POSITION_COLUMNS = {"touches": "export_row"}
 
+# Largest per-split offset table, in rows (one per file split), that is broadcast
+# to the scan tasks; beyond it the offsets are joined with a shuffle.
+BROADCAST_SPLITS = 1_000_000
+
 
 def export_columns(name: str) -> list[str]:
     return EXPORT_HEADERS[name].split(";")
@@ -84,6 +88,11 @@ def with_file_position(df: DataFrame, column: str) -> DataFrame:
     bytes over the split size, not by rows), so the running sum over it is
     cheap; the rows themselves are never sorted or gathered. Rescanning a split
     after a lost executor yields the same ids, so the positions are stable.
+
+    When the session has a checkpoint folder, the offset table is checkpointed
+    there (one pass over the input) and counted; it is broadcast to the scan
+    tasks when it has at most ``BROADCAST_SPLITS`` rows, so the rows are never
+    shuffled. Otherwise Spark chooses the join from measured sizes.
     """
     tagged = df.select(
         "*",
@@ -100,6 +109,10 @@ def with_file_position(df: DataFrame, column: str) -> DataFrame:
         "_first",
         (F.sum("_rows").over(Window.orderBy("_file", "_block")) - F.col("_rows")).alias("_before"),
     )
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        offsets = offsets.checkpoint(eager=True)
+        if offsets.count() <= BROADCAST_SPLITS:
+            offsets = F.broadcast(offsets)
     return tagged.join(offsets, ["_file", "_block"]).select(
         *df.columns, (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("bigint").alias(column)
     )

@@ -108,3 +108,10 @@ def test_byte_order_mark_before_header_is_accepted(spark, scratch):
     assert read_export(spark, f"{scratch}/sms.csv", "sms_rates").collect() == [
         ("ph", dt.date(2023, 6, 1), dt.date(2024, 10, 26), 0.32)
     ]
+
+
+def test_split_offsets_are_broadcast_not_shuffled(spark, scratch):
+    path = f"{scratch}/t.csv"
+    _write(path, EXPORT_HEADERS["touches"], [_touch_line(i, f"{i:013x}", "login", "01-03-2025 09:00:00", "1_") for i in range(50)])
+    plan = read_export(spark, path, "touches")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
