@@ -3,11 +3,17 @@
 Each runs as a Structured Streaming query with a checkpoint, so a restart
 resumes from the last committed micro-batch; no watermark is set, so nothing
 is dropped for lateness. Aggregates are emitted in complete mode (bounded by
-the number of keys) and replace the result table each batch.
+the number of keys). Each micro-batch writes its full result to a new folder
+and then records it in a small log; readers see the newest recorded result, so
+a stop part-way through a write never exposes a partial table.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +29,34 @@ def _run(query) -> None:
     q.awaitTermination()
 
 
-def _replace(path: str):
-    def sink(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+class EpochResult:
+    """A keyed result replaced by each micro-batch, readable at any time without seeing a partial write.
+
+    A batch (also one re-run after a restart) writes to a fresh folder, then
+    appends one log row naming it; the newest logged folder is the result.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.log_path = f"{self.root}/_log"
 
-    return sink
+    def sink(self, batch: DataFrame, epoch: int) -> None:
+        data = f"{self.root}/epoch-{epoch}-{uuid.uuid4().hex}"
+        batch.write.parquet(data)
+        entry = self.spark.createDataFrame(
+            [(epoch, time.time_ns(), data)], "epoch bigint, written_ns bigint, data string"
+        )
+        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+
+    def current(self, schema) -> DataFrame:
+        try:
+            newest = self.spark.read.parquet(self.log_path).orderBy(F.desc("epoch"), F.desc("written_ns")).first()
+        except AnalysisException:
+            newest = None
+        if newest is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(newest["data"])
 
 
 def touches_ingest(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
@@ -56,11 +85,12 @@ def conversions_upsert(spark: SparkSession, folder: str, out_dir: str) -> DataFr
 
 
 def _keyed_result(spark: SparkSession, agg: DataFrame, out_dir: str) -> DataFrame:
+    result = EpochResult(spark, f"{out_dir}/results")
     _run(
-        agg.writeStream.outputMode("complete").foreachBatch(_replace(f"{out_dir}/result"))
-        .option("checkpointLocation", f"{out_dir}/_checkpoint")
+        agg.writeStream.outputMode("complete").foreachBatch(result.sink)
+        .option("checkpointLocation", f"{out_dir}/_results_checkpoint")
     )
-    return spark.read.parquet(f"{out_dir}/result")
+    return result.current(agg.schema)
 
 
 def new_user_sales(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:

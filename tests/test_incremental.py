@@ -59,3 +59,18 @@ def test_stream_over_several_files_equals_batch(spark, data_dir, scratch):
     assert _rows(inc.mart()) == _rows(mart.partner_mart(*[src[n] for n in MART_SOURCES]))
     again = run_incremental_stream(spark, feed, f"{scratch}/out", STREAMED, src["email_rates"], src["sms_rates"])
     assert again.applied_batches() == inc.applied_batches()
+
+
+def test_epoch_result_never_shows_an_unlogged_write(spark, scratch):
+    from romiflow.streaming.aggregates import EpochResult
+
+    schema = "partner_id string, sales bigint"
+    res = EpochResult(spark, f"{scratch}/results")
+    assert res.current(schema).count() == 0
+    res.sink(spark.createDataFrame([("a", 1)], schema), 0)
+    # a write interrupted before its log row: files exist but are not the result
+    spark.createDataFrame([("a", 99)], schema).write.parquet(f"{scratch}/results/epoch-1-interrupted")
+    assert [tuple(r) for r in res.current(schema).collect()] == [("a", 1)]
+    res.sink(spark.createDataFrame([("a", 2)], schema), 1)
+    res.sink(spark.createDataFrame([("a", 2)], schema), 1)  # the same epoch re-run after a restart
+    assert [tuple(r) for r in res.current(schema).collect()] == [("a", 2)]
