@@ -92,7 +92,10 @@ def with_file_position(df: DataFrame, column: str) -> DataFrame:
     When the session has a checkpoint folder, the offset table is checkpointed
     there (one pass over the input) and counted; it is broadcast to the scan
     tasks when it has at most ``BROADCAST_SPLITS`` rows, so the rows are never
-    shuffled. Otherwise Spark chooses the join from measured sizes.
+    shuffled. Otherwise Spark chooses the join from measured sizes. The offsets
+    and the rows come from two scans of the same files, so the split settings
+    (``spark.sql.files.maxPartitionBytes``, ``openCostInBytes``) must not change
+    between building the DataFrame and running it.
     """
     tagged = df.select(
         "*",
