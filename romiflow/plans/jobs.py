@@ -292,8 +292,12 @@ def export_layered_run(spark: SparkSession, paths: Mapping[str, str]) -> DataFra
     The exports are scanned once into the persisted raw layer; every later
     layer reads Parquet.
     """
-    tag = ";".join(f"{name}={paths[name]}" for name in sorted(paths))
-    return layers.layered_run(spark, read_exports(spark, paths), job_dir(spark, "export_layered_run", tag))
+    return layers.layered_run(spark, read_exports(spark, paths), export_run_dir(spark, paths))
+
+
+def export_run_dir(spark: SparkSession, paths: Mapping[str, str]) -> str:
+    """The output folder of ``export_layered_run`` for these export paths."""
+    return job_dir(spark, "export_layered_run", ";".join(f"{name}={paths[name]}" for name in sorted(paths)))
 
 
 def staging_layer_build(spark: SparkSession, folder: str) -> DataFrame:
