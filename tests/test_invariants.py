@@ -1,5 +1,7 @@
 """Invariants of the mart and its drill-down."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from romiflow.plans import jobs, mart, reports
@@ -36,3 +38,47 @@ def test_scans_are_pruned(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "utm_term" not in plan and "PushedFilters" in plan
     assert reports.PAGES["overview"] == ("revenue_tot", "cost_tot", "profit_tot", "gpm_pct", "romi_tot")
+
+
+FACT_JOBS = [
+    "partner_mart", "partner_mart_direct", "retention_revenue", "email_cost", "sms_cost", "priced_sends",
+    "last_touch_for_sends", "last_touch_for_conversions", "user_owner", "retention_cohorts", "mart_monthly",
+    "partner_daily_metrics", "mart_date_range", "unique_leads_by_partner", "duplicate_rows_report",
+]
+
+
+def _gathered_outside_broadcasts(plan: str) -> list[str]:
+    """Single-partition exchanges of rows, other than those feeding a size-checked broadcast.
+
+    A global total (keyless partial aggregate below the exchange) sends one row
+    per task, not the rows themselves, and is allowed.
+    """
+    lines = plan.splitlines()
+
+    def indent(line):
+        m = re.search(r"[A-Za-z]", line)
+        return m.start() if m else 0
+
+    found = []
+    for k, line in enumerate(lines):
+        if "Exchange SinglePartition" not in line:
+            continue
+        if k + 1 < len(lines) and "HashAggregate(keys=[], functions=[partial_" in lines[k + 1]:
+            continue
+        level, broadcast = indent(line), False
+        for prev in reversed(lines[:k]):
+            if indent(prev) < level:
+                level = indent(prev)
+                if "BroadcastExchange" in prev:
+                    broadcast = True
+                    break
+        if not broadcast:
+            found.append(line.strip())
+    return found
+
+
+def test_no_fact_rows_are_gathered_into_one_task(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    for name in FACT_JOBS:
+        plan = getattr(jobs, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
+        assert _gathered_outside_broadcasts(plan) == [], name
