@@ -33,7 +33,7 @@ def test_export_run_command_matches_the_parquet_mart(spark, data_dir, scratch):
         src = read_source(spark, folder, name, spread=False)
         cols = [F.col(c).cast("string").alias(export_name.get(c, c)) for c in src.columns if c != "export_row"]
         out = src.orderBy("export_row") if name == "touches" else src
-        out.select(*cols).write.option("sep", ";").option("header", True).csv(f"{scratch}/{name}")
+        out.select(*cols).write.option("sep", ";").option("escape", "\"").option("header", True).csv(f"{scratch}/{name}")
         argv += [f"--{name.replace('_', '-')}", f"{scratch}/{name}"]
     where = main(argv, spark=spark)
     got = sorted(map(tuple, spark.read.parquet(f"{where}/mart").collect()), key=repr)

@@ -90,7 +90,7 @@ def test_round_trip_equals_parquet_sources(spark, data_dir, scratch):
         renamed = {"network_id": "partner.id", "dt_from": "dt_from (>=)", "dt_to": "dt_to (<)"}
         cols = [F.col(c).cast("string").alias(renamed.get(c, c)) for c in src.columns if c != "export_row"]
         out = src.orderBy("export_row") if name == "touches" else src
-        out.select(*cols).coalesce(1).write.option("sep", ";").option("header", True).csv(f"{scratch}/{name}")
+        out.select(*cols).coalesce(1).write.option("sep", ";").option("escape", "\"").option("header", True).csv(f"{scratch}/{name}")
         paths[name] = f"{scratch}/{name}"
     back = read_exports(spark, paths)
     for name in MART_SOURCES:
@@ -115,3 +115,10 @@ def test_split_offsets_are_broadcast_not_shuffled(spark, scratch):
     _write(path, EXPORT_HEADERS["touches"], [_touch_line(i, f"{i:013x}", "login", "01-03-2025 09:00:00", "1_") for i in range(50)])
     plan = read_export(spark, path, "touches")._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_quoted_field_with_separator_and_quote(spark, scratch):
+    line = '7000001;18d6b640e1d79;CPA;camp;"a;b ""c""";;;login;01-03-2025 09:00:00;1_;co;grp'
+    _write(f"{scratch}/q.csv", EXPORT_HEADERS["touches"], [line])
+    row = read_export(spark, f"{scratch}/q.csv", "touches").collect()[0]
+    assert row["utm_term"] == 'a;b "c"' and row["action"] == "login" and row["export_row"] == 1
