@@ -1,7 +1,9 @@
 """Reading the raw semicolon-separated exports of the CRM, tracker, network, analytics and rate cards.
 
 The exports are ``;``-separated text with a header row, and an empty field is
-NULL. A field may be quoted, with a quote inside written twice. Each file is scanned with an all-text schema named by the export's own
+NULL. A field may be quoted, with a quote inside written twice. A field may not
+hold a line break: each line is one row, which keeps a large export splittable
+across tasks (multi-line parsing would read each file in a single task). Each file is scanned with an all-text schema named by the export's own
 header; Spark checks every file's header against it and fails fast on a
 malformed line. One ``select`` then renames and casts into the declared source
 schema of ``tables``, so the result can feed every job exactly like the Parquet
