@@ -9,21 +9,22 @@ from pyspark.sql import functions as F
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of `links` (two columns); a component is named by one of its nodes.
 
-    Every round merges each node into the neighbour that comes first in a random order,
-    and goes on with the links between merged nodes. Stars take one round, chains about
-    log(n). Links stay distributed and are checkpointed each round.
+    Every round points each node to the neighbour that comes first in a random order,
+    follows these pointers up to four steps, merges nodes into where they lead, and goes
+    on with the links between merged nodes. A group whose members are mostly linked to
+    each other takes one or two rounds. Links stay distributed and are checkpointed.
     """
-    links = links.toDF("a", "b").where("a <> b").distinct().checkpoint()
-    merged, step = None, 0
+    links, merged = links.toDF("a", "b").where("a <> b"), None
     while merged is None or not links.isEmpty():
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        order = F.least(*(F.struct(F.xxhash64(F.lit(step), c).alias("order"), F.col(c).alias("node")) for c in "ab"))
+        both = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+        order = F.least(*(F.struct(F.xxhash64(c).alias("order"), F.col(c).alias("node")) for c in "ab"))
         parents = both.groupBy("a").agg(F.min(order)["node"].alias("parent")).checkpoint()
+        for _ in range(2):
+            parents = parents.join(parents.toDF("parent", "next"), "parent").select("a", F.col("next").alias("parent")).checkpoint()
         if merged is None:
             merged = parents.toDF("node", "component")
         else:
             merged = merged.join(parents.toDF("component", "next"), "component", "left").select("node", F.coalesce("next", "component").alias("component")).checkpoint()
         links = links.join(parents, "a").select(F.col("parent").alias("c"), F.col("b").alias("a")).join(parents, "a")
         links = links.select(F.col("c").alias("a"), F.col("parent").alias("b")).where("a <> b").distinct().checkpoint()
-        step += 1
     return merged

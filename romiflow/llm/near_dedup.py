@@ -28,7 +28,7 @@ SIMILARITY = 0.8
 # Sketches per text, and shingles in each: a pair at 0.8 agrees on one of 16 with a chance of 0.9997.
 SKETCHES, DRAWN = 16, 4
 # Members that a bucket's texts are compared with where one was not enough.
-CENTERS = 4
+CENTERS = 3
 
 _SEEDS = mix(np.arange(7, 7 + SKETCHES, dtype=np.uint64)) | np.uint64(1)
 
@@ -131,6 +131,8 @@ def _verified(pairs: DataFrame, sequences: DataFrame, similarity: float) -> Data
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     both = pairs.join(sequences, "id").join(sequences.toDF("center", "center_sequence"), "center")
+    sizes = [F.greatest(F.octet_length(c) / 4 - (SHINGLE - 1), F.lit(1)) for c in ("sequence", "center_sequence")]
+    both = both.where(F.least(*sizes) >= F.greatest(*sizes) * (similarity - 1e-9))  # else too few shingles can be shared
     return both.select("id", "center", "sequence", "center_sequence").mapInArrow(run, pairs.select("id", "center").schema)
 
 
@@ -152,22 +154,24 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     buckets = texts.where("id is not null").select("id", F.explode("sketches").alias("bucket"))
     first = F.min(F.struct(F.xxhash64("id").alias("order"), F.col("id").alias("center")))
     centers = buckets.groupBy("bucket").agg(F.count("*").alias("members"), first["center"].alias("center")).where("members > 1").checkpoint()
-    pairs = join_groups(buckets, centers, "bucket", "members", SKETCHES * total).where("id <> center").select("id", "center").distinct().checkpoint()
-
-    shared = buckets.join(centers.select("bucket"), "bucket", "left_semi").checkpoint()
-    sequences = _sequences(docs, shared.select("id").distinct(), id_col, text_col).checkpoint()
+    members = join_groups(buckets, centers, "bucket", "members", SKETCHES * total).checkpoint()
+    pairs = members.where("id <> center").select("id", "center").distinct()
+    sequences = _sequences(docs, members.select("id").distinct(), id_col, text_col).checkpoint()
     links = _verified(pairs, sequences, similarity).checkpoint()
     found = connected_components(links)
 
-    placed = shared.join(found.toDF("id", "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    order = [F.min(F.struct(F.xxhash64("id", "bucket", F.lit(k)).alias("order"), F.col("id").alias("center"), F.col("component").alias("other"))) for k in range(CENTERS)]
-    mixed = placed.groupBy("bucket").agg(F.count("*").alias("members"), F.array(*order).alias("centers"), F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = mixed.where("low <> high").select("bucket", "members", "centers").checkpoint()
-    more = join_groups(placed, mixed, "bucket", "members", SKETCHES * total).select("id", "component", F.explode("centers").alias("c"))
-    more = more.where("component <> c.other").select("id", "c.center").distinct().join(pairs, ["id", "center"], "left_anti")
-    found = connected_components(links.unionByName(_verified(more, sequences, similarity)))
-
-    named = texts.join(found.toDF("id", "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = members.join(found.toDF("id", "component"), "id", "left").select("id", "bucket", "center", F.coalesce("component", "id").alias("component"))
+    order = [F.min(F.struct(F.xxhash64("id", "bucket", F.lit(k)).alias("order"), F.col("id").alias("other"), F.col("component").alias("theirs"))) for k in range(CENTERS)]
+    mixed = placed.groupBy("bucket").agg(F.count("*").alias("members"), F.array(*order).alias("others"), F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed = mixed.where("low <> high").select("bucket", "members", "others").checkpoint()
+    more = join_groups(placed, mixed, "bucket", "members", SKETCHES * total).select("id", "center", "component", F.inline("others"))
+    more = more.where("component <> theirs and other <> center").select("id", F.col("other").alias("center")).distinct()
+    more = _verified(more, sequences, similarity).checkpoint()
+    if not more.isEmpty():
+        found = connected_components(links.unionByName(more))
+
+    named = texts.select("words", "copies", "id").join(found.toDF("id", "component"), "id", "left")
+    named = named.select("words", "copies", "id", F.coalesce("component", "id").alias("component")).checkpoint()
     classes = named.groupBy("component").agg(F.min("id").alias("class_id"), F.sum("copies").alias("class_size"), F.count("*").alias("texts"))
     alone = named.where("component is null").select("words", "copies", F.col("id").alias("class_id"), F.col("copies").alias("class_size"))
     named = join_groups(named, classes, "component", "texts", total).select("words", "copies", "class_id", "class_size").unionByName(alone).checkpoint()
