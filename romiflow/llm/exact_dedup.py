@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from romiflow.llm.bloom import bloom_filter, possibly_in
 from romiflow.llm.skew import join_groups
+from romiflow.llm.words import blocks
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
@@ -29,7 +30,7 @@ def normalized(text: str | None) -> bytes:
 
 
 def _keys(texts: pa.Array) -> np.ndarray:
-    return np.array([xxhash.xxh3_64_intdigest(normalized(t)) for t in texts.to_pylist()], np.uint64)
+    return np.array([xxhash.xxh3_64_intdigest(normalized(t.as_py())) for t in texts], np.uint64)
 
 
 def duplicate_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -42,7 +43,7 @@ def duplicate_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
 
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in blocks(batches, text_col):
             texts = batch.column(1).to_pylist()
             digests = [hashlib.sha256(normalized(t)).digest() for t in texts]
             keys = np.frombuffer(b"".join(d[:8] for d in digests), "<i8")

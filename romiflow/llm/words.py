@@ -14,9 +14,9 @@ import pyarrow as pa
 import xxhash
 
 # Bytes hashed in one numpy step; the working arrays hold about 32 bytes for each.
-STEP = 1 << 20
+STEP = 1 << 18
 # Bytes of text taken from a record batch at a time (a longer text comes alone).
-BLOCK = 1 << 22
+BLOCK = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -42,7 +42,7 @@ def _classes(punctuation: bool) -> np.ndarray:
 _CLASS = {flag: _classes(flag) for flag in (False, True)}
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
 _BYTE[65:91] = _BYTE[97:123]
-_PLACE = mix(np.arange(1000, 1000 + 4 * STEP, dtype=np.uint64)) | np.uint64(1)
+_PLACE = mix(np.arange(1000, 1001 + STEP, dtype=np.uint64)) | np.uint64(1)
 
 _ENDS = np.isin(np.arange(256), list(b".!?\n"))
 
