@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # Pieces packed together in one task: enough for full sequences, small enough for any executor.
 GROUP_PIECES = 20_000
 # Distinct words whose token ids a worker remembers before it starts anew.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
 # White space and the text after it. A token never continues from text into white space,
 # so these units can be encoded one by one. (\x1c-\x1f are text to the tokenizer.)
 UNIT = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import SparkSession
 
 # Bytes hashed in one numpy step; the working arrays hold about 32 bytes for each.
 STEP = 1 << 18
@@ -107,6 +108,11 @@ def _hash_ranges(data: np.ndarray, kind: np.ndarray, starts: np.ndarray, ends: n
     return mix(out)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Bounds the Arrow batches of a session by bytes, since texts are long and each worker holds a few batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+
+
 def blocks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
     """Slices of the batches with about BLOCK bytes of text, so that working memory doesn't follow batch size."""
     for batch in batches:
