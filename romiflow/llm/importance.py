@@ -60,7 +60,7 @@ def log_weights(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, text_col):
             bucket, doc = _buckets(hash_words(batch.column(1), punctuation=True))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.bincount(doc, ratio[bucket], batch.num_rows))], [id_col, "log_weight"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.bincount(doc, ratio[bucket], batch.num_rows).astype(float))], [id_col, "log_weight"])
 
     kind = docs.select(id_col).schema[0].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, log_weight double")
