@@ -26,7 +26,7 @@ from romiflow.plans.staging import K, STAGING_MEASURES
 
 
 def table_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Row and column counts of every table, as given."""
+    """Row and column counts of every table, with the columns that it has now."""
     parts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count", F.lit(len(df.columns)).cast("bigint").alias("column_count")

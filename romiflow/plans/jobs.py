@@ -6,6 +6,9 @@ Every job takes ``(spark, folder)``, where ``folder`` holds one
 
 from __future__ import annotations
 
+import hashlib
+import json
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +20,7 @@ from romiflow.session import job_dir
 from romiflow.streaming import aggregates as stream_aggregates
 from romiflow.streaming import incremental, mart_stream
 from romiflow.sources.exports import read_exports
-from romiflow.sources.tables import MART_SOURCES, SOURCES, read_source
+from romiflow.sources.tables import MART_SOURCES, SOURCES, read_source, schema_of, source_path
 from romiflow.sources.typed import typed_messages, typed_touches
 
 
@@ -29,6 +32,13 @@ def _mart_sources(spark: SparkSession, folder: str) -> list[DataFrame]:
     return _src(spark, folder, *MART_SOURCES)
 
 
+def _written(spark: SparkSession, folder: str, job: str, df: DataFrame) -> DataFrame:
+    """Writes a job's table, replacing its earlier output, and returns the written rows."""
+    path = f"{job_dir(spark, job, folder)}/table"
+    layers.write_table(df, path)
+    return spark.read.parquet(path)
+
+
 def leads_by_partner(spark: SparkSession, folder: str) -> DataFrame:
     return staging.leads_by_partner(*_src(spark, folder, "touches"))
 
@@ -58,7 +68,7 @@ def sms_cost(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partner_mart(spark: SparkSession, folder: str) -> DataFrame:
-    return mart.partner_mart(*_mart_sources(spark, folder))
+    return _written(spark, folder, "partner_mart", mart.partner_mart(*_mart_sources(spark, folder)))
 
 
 def retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,15 +140,16 @@ def _tables(spark: SparkSession, folder: str, names=SOURCES) -> dict[str, DataFr
 
 
 def touches_typed(spark: SparkSession, folder: str) -> DataFrame:
-    return typed_touches(*_src(spark, folder, "touches"))
+    return _written(spark, folder, "touches_typed", typed_touches(*_src(spark, folder, "touches")))
 
 
 def messages_typed(spark: SparkSession, folder: str) -> DataFrame:
-    return typed_messages(*_src(spark, folder, "messages"))
+    return _written(spark, folder, "messages_typed", typed_messages(*_src(spark, folder, "messages")))
 
 
 def table_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.table_audit(_tables(spark, folder))
+    given = {n: spark.read.parquet(source_path(folder, n)) for n in SOURCES}
+    return _written(spark, folder, "table_audit", audits.table_audit(given))
 
 
 def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,7 +157,7 @@ def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invalid_source_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.invalid_source_rows(*_src(spark, folder, "touches", "messages"))
+    return _written(spark, folder, "invalid_source_rows", audits.invalid_source_rows(*_src(spark, folder, "touches", "messages")))
 
 
 def orphan_conversions(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,7 +332,8 @@ def layered_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def conversions_upsert(spark: SparkSession, folder: str) -> DataFrame:
     table = upserts.ConversionTable(spark, job_dir(spark, "conversions_upsert", folder))
-    table.merge(read_source(spark, folder, "conversions"), batch_id=f"{folder.rstrip('/')}/conversions.parquet")
+    # Merging rows again changes nothing, so every run merges whatever the folder holds by now.
+    table.merge(read_source(spark, folder, "conversions"), batch_id=uuid.uuid4().hex)
     return table.current()
 
 
@@ -360,8 +372,33 @@ def stream_partner_mart(spark: SparkSession, folder: str) -> DataFrame:
     return _incremental(spark, folder, "stream_partner_mart", incremental.STREAMED).mart()
 
 
+def _file_labels(spark: SparkSession, folder: str, name: str) -> dict[str, str]:
+    """Path of every file of a source by a label that changes with the file."""
+    meta = spark.read.parquet(source_path(folder, name)).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return {f"{name} {path} {size} {time}": path for path, size, time in meta.distinct().collect()}
+
+
 def incremental_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    e, s = _src(spark, folder, "email_rates", "sms_rates")
-    inc = incremental.IncrementalMart(spark, f"{job_dir(spark, 'incremental_mart_refresh', folder)}/state", e, s)
-    inc.apply(_tables(spark, folder, incremental.STREAMED), batch_id=f"{folder.rstrip('/')}:all")
+    """The mart kept current by applying the files that arrived since the last run.
+
+    Other rate cards, or a file that changed or vanished, alter rows that were
+    applied before, so they start a new state from all files.
+    """
+    root = job_dir(spark, "incremental_mart_refresh", folder)
+    cards = [label for n in ("email_rates", "sms_rates") for label in _file_labels(spark, folder, n)]
+    files = {n: _file_labels(spark, folder, n) for n in incremental.STREAMED}
+    now = {label for labels in files.values() for label in labels}
+
+    def state(*basis: str) -> tuple[incremental.IncrementalMart, set[str]]:
+        tag = hashlib.sha1("\n".join(sorted(basis)).encode()).hexdigest()[:12]
+        inc = incremental.IncrementalMart(spark, f"{root}/state-{tag}", *_src(spark, folder, "email_rates", "sms_rates"))
+        return inc, {label for batch in inc.applied_batches() for label in json.loads(batch)}
+
+    inc, applied = state(*cards)
+    if applied - now:
+        inc, applied = state(*cards, *now)
+    new = {n: [path for label, path in labels.items() if label not in applied] for n, labels in files.items()}
+    if any(new.values()):
+        batch = {n: spark.read.schema(schema_of(n)).parquet(*paths) for n, paths in new.items() if paths}
+        inc.apply(batch, batch_id=json.dumps(sorted(now - applied)))
     return inc.mart()

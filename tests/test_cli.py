@@ -30,7 +30,7 @@ def test_export_run_command_matches_the_parquet_mart(spark, data_dir, scratch):
     export_name = {target: header for header, target in HEADER_RENAMES.items()}
     argv = ["export-run"]
     for name in MART_SOURCES:
-        src = read_source(spark, folder, name, spread=False)
+        src = read_source(spark, folder, name)
         cols = [F.col(c).cast("string").alias(export_name.get(c, c)) for c in src.columns if c != "export_row"]
         out = src.orderBy("export_row") if name == "touches" else src
         out.select(*cols).write.option("sep", ";").option("escape", "\"").option("header", True).csv(f"{scratch}/{name}")

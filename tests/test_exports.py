@@ -19,17 +19,17 @@ def _write(path, header, lines):
 
 
 def _touch_line(i, user, action, when, affid):
-    return f"{7000000 + i};{user};CPA;camp;;;;{action};{when};{affid};co;grp"
+    return f"{50 + i};{user};CPA;camp;;;;{action};{when};{affid};co;grp"
 
 
 def test_touch_export_types_nulls_and_order(spark, scratch):
     folder = f"{scratch}/touches"
     os.makedirs(folder)
     first = [
-        _touch_line(1, "18d6b640e1d79", "registration", "11-02-2025 12:15:00", "135_33054"),
+        _touch_line(1, "00aa11bb22cc3", "registration", "09-08-2031 07:06:05", "901_77001"),
         # odd rows: an empty user key, an empty time, and a repeated line
         _touch_line(2, "", "login", "", ""),
-        _touch_line(1, "18d6b640e1d79", "registration", "11-02-2025 12:15:00", "135_33054"),
+        _touch_line(1, "00aa11bb22cc3", "registration", "09-08-2031 07:06:05", "901_77001"),
     ]
     second = [_touch_line(10 + i, f"{i:013x}", "login", "01-03-2025 09:00:00", "212_") for i in range(40)]
     _write(f"{folder}/part-a.csv", EXPORT_HEADERS["touches"], first)
@@ -39,10 +39,10 @@ def test_touch_export_types_nulls_and_order(spark, scratch):
     assert df.columns == column_names("touches")
     rows = sorted(df.collect(), key=lambda r: r["export_row"])
     assert [r["export_row"] for r in rows] == list(range(1, 44))
-    assert rows[0]["lead_id"] == 7000001 and rows[0]["created_at"] == "11-02-2025 12:15:00"
+    assert rows[0]["lead_id"] == 51 and rows[0]["created_at"] == "09-08-2031 07:06:05"
     assert rows[1]["crm_id"] is None and rows[1]["created_at"] is None and rows[1]["affid"] is None
     assert rows[1]["payout"] is None and rows[1]["utm_term"] is None
-    assert rows[2]["lead_id"] == 7000001
+    assert rows[2]["lead_id"] == 51
     assert [r["crm_id"] for r in rows[3:]] == [f"{i:013x}" for i in range(40)]
 
 
@@ -61,23 +61,23 @@ def test_positions_hold_across_many_splits(spark, scratch):
 
 
 def test_rate_card_and_network_headers_are_renamed_and_typed(spark, scratch):
-    _write(f"{scratch}/email.csv", EXPORT_HEADERS["email_rates"], ["2023-06-01;2023-07-01;0.0006414", "2025-01-01;;0.0005"])
+    _write(f"{scratch}/email.csv", EXPORT_HEADERS["email_rates"], ["2031-02-01;2031-03-01;0.0042", "2031-04-01;;0.0037"])
     _write(
         f"{scratch}/affise.csv",
         EXPORT_HEADERS["acquisitions"],
-        ["800037;2024-07-13 09:15:00;2024-07-13 09:15:00;1;5201;co;USD;12.9;8.0;135;33054.0;135_33054"],
+        ["41;2031-05-06 01:02:03;2031-05-06 01:02:03;1;77;co;USD;3.5;2.5;901;77001.0;901_77001"],
     )
     got = read_exports(spark, {"email_rates": f"{scratch}/email.csv", "acquisitions": f"{scratch}/affise.csv"})
     email = sorted(got["email_rates"].collect())
-    assert email[0] == (dt.date(2023, 6, 1), dt.date(2023, 7, 1), 0.0006414)
-    assert email[1] == (dt.date(2025, 1, 1), None, 0.0005)
+    assert email[0] == (dt.date(2031, 2, 1), dt.date(2031, 3, 1), 0.0042)
+    assert email[1] == (dt.date(2031, 4, 1), None, 0.0037)
     acq = got["acquisitions"].collect()[0]
-    assert acq["network_id"] == "135" and acq["affiliates_params5"] == "33054.0"
-    assert acq["created_at"] == dt.datetime(2024, 7, 13, 9, 15) and acq["status"] == 1
+    assert acq["network_id"] == "901" and acq["affiliates_params5"] == "77001.0"
+    assert acq["created_at"] == dt.datetime(2031, 5, 6, 1, 2, 3) and acq["status"] == 1
 
 
 def test_wrong_header_fails(spark, scratch):
-    _write(f"{scratch}/bad.csv", "dt_from;dt_to;cost_usd", ["2023-06-01;2023-07-01;0.1"])
+    _write(f"{scratch}/bad.csv", "dt_from;dt_to;cost_usd", ["2031-02-01;2031-03-01;0.1"])
     with pytest.raises(Exception, match="header does not conform"):
         read_export(spark, f"{scratch}/bad.csv", "email_rates").collect()
 
@@ -86,7 +86,7 @@ def test_round_trip_equals_parquet_sources(spark, data_dir, scratch):
     folder = f"{data_dir}/odd"
     paths = {}
     for name in MART_SOURCES:
-        src = read_source(spark, folder, name, spread=False)
+        src = read_source(spark, folder, name)
         renamed = {"network_id": "partner.id", "dt_from": "dt_from (>=)", "dt_to": "dt_to (<)"}
         cols = [F.col(c).cast("string").alias(renamed.get(c, c)) for c in src.columns if c != "export_row"]
         out = src.orderBy("export_row") if name == "touches" else src
@@ -94,7 +94,7 @@ def test_round_trip_equals_parquet_sources(spark, data_dir, scratch):
         paths[name] = f"{scratch}/{name}"
     back = read_exports(spark, paths)
     for name in MART_SOURCES:
-        src = read_source(spark, folder, name, spread=False)
+        src = read_source(spark, folder, name)
         if name == "touches":
             # file position of each line once written in export_row order
             position = F.row_number().over(Window.orderBy("export_row")).cast("bigint")
@@ -104,9 +104,9 @@ def test_round_trip_equals_parquet_sources(spark, data_dir, scratch):
 
 def test_byte_order_mark_before_header_is_accepted(spark, scratch):
     with open(f"{scratch}/sms.csv", "wb") as fh:
-        fh.write(("\ufeff" + EXPORT_HEADERS["sms_rates"] + "\nph;2023-06-01;2024-10-26;0.32\n").encode("utf-8"))
+        fh.write(("\ufeff" + EXPORT_HEADERS["sms_rates"] + "\nvn;2031-04-01;2031-05-15;0.77\n").encode("utf-8"))
     assert read_export(spark, f"{scratch}/sms.csv", "sms_rates").collect() == [
-        ("ph", dt.date(2023, 6, 1), dt.date(2024, 10, 26), 0.32)
+        ("vn", dt.date(2031, 4, 1), dt.date(2031, 5, 15), 0.77)
     ]
 
 
@@ -118,7 +118,7 @@ def test_split_offsets_are_broadcast_not_shuffled(spark, scratch):
 
 
 def test_quoted_field_with_separator_and_quote(spark, scratch):
-    line = '7000001;18d6b640e1d79;CPA;camp;"a;b ""c""";;;login;01-03-2025 09:00:00;1_;co;grp'
+    line = '51;00aa11bb22cc3;CPA;camp;"a;b ""c""";;;login;01-03-2025 09:00:00;1_;co;grp'
     _write(f"{scratch}/q.csv", EXPORT_HEADERS["touches"], [line])
     row = read_export(spark, f"{scratch}/q.csv", "touches").collect()[0]
     assert row["utm_term"] == 'a;b "c"' and row["action"] == "login" and row["export_row"] == 1
