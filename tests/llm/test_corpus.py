@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from romiflow.llm import chat_format, components, decontaminate, exact_dedup, importance, license_search, near_dedup, packing, pii, toxicity, url_rules
 
@@ -78,8 +79,6 @@ def test_changed_numbers_and_names_still_match_a_benchmark(spark):
 
 def test_packing_places_every_token_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    from tokenizers import Tokenizer
-
     texts = {k: " ".join(words(k, 20 * k)) + " \n  x\ty  " for k in range(1, 25)}
     whole = Tokenizer.from_file(path)
     got = packing.pack(docs(spark, list(texts.items())), 256).toPandas()
@@ -125,3 +124,14 @@ def test_toxic_sentence_is_located(spark):
     got = {r["doc_id"]: r for r in toxicity.score(docs(spark, [(1, "all is well. a filthyword came. good"), (2, "all is well")]), model).collect()}
     assert got[1]["score"] >= 0.3 > got[2]["score"]
     assert [(s["start"], s["end"]) for s in got[1]["toxic_sentences"]] == [(13, 30)]
+
+
+def test_token_ids_equal_those_of_the_whole_text():
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    whole = Tokenizer.from_file(tokenizer_file)
+    whole.encode_special_tokens = True
+    draw = random.Random(5)
+    for _ in range(3000):
+        text = "".join(draw.choices("ab Z9'sßé×÷中。١²½.,-!&\n\t\x1c\x85　́🙂tdvem're ", k=draw.randint(0, 14)))
+        ids = whole.encode(text, add_special_tokens=False).ids
+        assert packing.encode(text, tokenizer_file) == b"".join(i.to_bytes(4, "little") for i in [*ids, 0]), repr(text)
