@@ -46,9 +46,9 @@ def _card(card: DataFrame, card_key, card_from: str, card_to: str, cost: str) ->
     ).where(F.col("_rk").isNotNull() & F.col("_rf").isNotNull())
 
 
-def card_fits_broadcast(card: DataFrame, limit: int = BROADCAST_CARD_ROWS) -> bool:
-    """True when the card has at most ``limit`` rows (runs a count)."""
-    return card.limit(limit + 1).count() <= limit
+def card_fits_broadcast(card: DataFrame) -> bool:
+    """True when the card has at most ``BROADCAST_CARD_ROWS`` rows (runs a count)."""
+    return card.limit(BROADCAST_CARD_ROWS + 1).count() <= BROADCAST_CARD_ROWS
 
 
 def effective_rate(

@@ -126,19 +126,31 @@ def attribution_events(
     return out
 
 
-def attribute(events: DataFrame, touches: DataFrame, *, sources: Sequence[str] | None = None) -> DataFrame:
-    """Add last touch, owner and the ``credited`` flag to an event frame."""
-    touched = last_touch(events, touches, user="user", time="event_time", sources=sources)
-    own = owners(touches).select(
+def _owner_columns(touches: DataFrame) -> DataFrame:
+    return owners(touches).select(
         F.col("crm_id").alias("_owner_user"),
         F.col("partner_id").alias("owner_partner"),
         F.col("country").alias("owner_country"),
     )
+
+
+def attribute(events: DataFrame, touches: DataFrame, *, sources: Sequence[str] | None = None) -> DataFrame:
+    """Add last touch, owner and the ``credited`` flag to an event frame."""
+    touched = last_touch(events, touches, user="user", time="event_time", sources=sources)
+    own = _owner_columns(touches)
     joined = touched.join(own, touched["user"] == own["_owner_user"], "left").drop("_owner_user")
     credited = F.coalesce((F.col("last_source") == CPA) & F.col("owner_partner").isNotNull(), F.lit(False))
     return joined.withColumn("credited", credited)
 
 
+def credit(events: DataFrame, touches: DataFrame, *, sources: Sequence[str] | None = None) -> DataFrame:
+    """The credited events only, with last touch and owner; others are dropped before the owner join."""
+    touched = last_touch(events, touches, user="user", time="event_time", sources=sources)
+    touched = touched.where(F.col("last_source") == CPA)
+    own = _owner_columns(touches)
+    return touched.join(own, touched["user"] == own["_owner_user"], "inner").drop("_owner_user")
+
+
 def price_sends(attributed: DataFrame, email_rates: DataFrame, sms_rates: DataFrame) -> DataFrame:
     """Add ``email_usd`` to email sends and ``sms_uah`` to SMS sends (NULL when unpriced).
 

@@ -11,7 +11,8 @@ import json
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from romiflow.config import KNOWN_SOURCES
 from romiflow.functions.campaigns import strict_allow_list
@@ -204,27 +205,25 @@ def rate_card_check(spark: SparkSession, folder: str) -> DataFrame:
     return audits.rate_card_check(*_src(spark, folder, "email_rates", "sms_rates"))
 
 
-def attributed_staging(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The seven attributed staging tables by name."""
-    t, m, c, a, ad, e, s = _mart_sources(spark, folder)
-    return {
-        "leads_by_partner": staging.leads_by_partner(t),
-        "new_user_sales": staging.new_user_sales(c),
-        "retention_revenue": staging.retention_revenue(c, t),
-        "acquisition_cost": staging.acquisition_cost(a),
-        "email_cost": staging.email_cost(m, t, e),
-        "sms_cost": staging.sms_cost(m, t, s),
-        "ad_revenue": staging.ad_revenue(ad),
-    }
+def attributed_staging(spark: SparkSession, folder: str, job: str) -> dict[str, DataFrame]:
+    """The seven attributed staging tables by name, from one attribution pass that ``job`` writes."""
+    exact = layers.staging_tables(_tables(spark, folder, MART_SOURCES), job_dir(spark, job, folder))
+
+    def measure(name: str) -> Column:
+        if name == "cost_sms":
+            return staging.sms_usd(F.col("sms_uah")).alias(name)
+        return F.col(name) if name in mart.COUNT_MEASURES else F.col(name).cast("double").alias(name)
+
+    return {n: df.select(*staging.K, *map(measure, staging.STAGING_MEASURES[n])) for n, df in exact.items()}
 
 
 def lost_mart_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.lost_mart_keys(attributed_staging(spark, folder))
+    return audits.lost_mart_keys(attributed_staging(spark, folder, "lost_mart_keys"))
 
 
 def mode_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     t, m, c, a, ad, e, s = _mart_sources(spark, folder)
-    tables = attributed_staging(spark, folder)
+    tables = attributed_staging(spark, folder, "mode_reconciliation")
     tables.update({
         "leads_direct": direct.leads_direct(t),
         "sales_direct": direct.sales_direct(c),
@@ -317,7 +316,7 @@ def staging_layer_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staging_preview(spark: SparkSession, folder: str) -> DataFrame:
-    return layers.staging_preview(attributed_staging(spark, folder))
+    return layers.staging_preview(attributed_staging(spark, folder, "staging_preview"))
 
 
 def dashboard_export(spark: SparkSession, folder: str) -> DataFrame:

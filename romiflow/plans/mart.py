@@ -78,8 +78,8 @@ def mart_base(
 def derived_columns(base: DataFrame, *, rounded: bool = True, leads_name: str = "all_leads") -> DataFrame:
     """The 25 mart columns from base measures.
 
-    ``rounded`` rounds every double to 4 places (halves to even); otherwise the
-    exact values are returned as doubles.
+    ``rounded`` rounds every double to 4 places (halves to even); otherwise they
+    are divided as doubles and left unrounded.
     """
     k = F.lit(UAH_PER_USD).cast("decimal(2,0)")
     c = F.col
@@ -96,30 +96,35 @@ def derived_columns(base: DataFrame, *, rounded: bool = True, leads_name: str =
     profit = rev - cpa
 
     def per41(x: Column) -> Column:
-        return x.cast("decimal(24,7)") / k
+        return x.cast("decimal(24,7)") / k if rounded else x.cast("double") / k.cast("double")
+
+    def ratio(num: Column, den: Column, factor: int = 1) -> Column:
+        if rounded:
+            return div_exact(num, den, factor)
+        return F.when(den != 0, num.cast("double") * factor / den.cast("double"))
 
     out = as_double if not rounded else round4
     cols = {
-        "unique_pct": div_exact(reg, leads, 100),
-        "epl_primary": div_exact(rev, leads),
-        "epl_total": div_exact(rev_tot, leads),
-        "cr_pct": div_exact(sales, leads, 100),
+        "unique_pct": ratio(reg, leads, 100),
+        "epl_primary": ratio(rev, leads),
+        "epl_total": ratio(rev_tot, leads),
+        "cr_pct": ratio(sales, leads, 100),
         "revenue": rev,
         "cost_cpa": cpa,
         "profit": profit,
-        "romi_new_user": div_exact(profit, cpa, 100),
+        "romi_new_user": ratio(profit, cpa, 100),
         "retention_revenue": rr,
         "cost_email": email,
         "cost_sms": per41(uah),
         "retention_cost": per41(ret_cost41),
         "retention_profit": per41(ret_profit41),
-        "romi_retention": div_exact(ret_profit41, ret_cost41, 100),
+        "romi_retention": ratio(ret_profit41, ret_cost41, 100),
         "adsense_revenue": ads,
         "revenue_tot": rev_tot,
         "cost_tot": per41(cost_tot41),
         "profit_tot": per41(profit_tot41),
-        "gpm_pct": div_exact(profit_tot41, rev_tot41, 100),
-        "romi_tot": div_exact(profit_tot41, cost_tot41, 100),
+        "gpm_pct": ratio(profit_tot41, rev_tot41, 100),
+        "romi_tot": ratio(profit_tot41, cost_tot41, 100),
     }
     selected = []
     for name in MART_COLUMNS:

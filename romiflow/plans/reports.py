@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from romiflow.functions.keys import network_of
-from romiflow.functions.money import as_double, money
+from romiflow.functions.money import as_double
 from romiflow.operators.rates import effective_rate
-from romiflow.plans.attribution import attribute, attribution_events
 from romiflow.plans.mart import BASE_MEASURES, COUNT_MEASURES, MART_COLUMNS, MONEY_MEASURES, derived_columns, join_on_spine
 from romiflow.plans.staging import (
     K,
@@ -30,6 +29,7 @@ from romiflow.plans.staging import (
     leads_base,
     sales_base,
     sms_usd,
+    times_events,
 )
 from romiflow.sources.tables import PART_COL
 from romiflow.sources.typed import send_date, touch_time
@@ -203,7 +203,7 @@ def mart_monthly(
     return m.select(
         "month", *K, "registrations", "all_leads", "sales",
         *[as_double(F.col(c)).alias(c) for c in ("revenue", "retention_revenue", "cost_cpa", "cost_email")],
-        as_double(sms_usd(F.col("sms_uah"))).alias("cost_sms"),
+        sms_usd(F.col("sms_uah")).alias("cost_sms"),
         as_double(F.col("adsense_revenue")).alias("adsense_revenue"),
     )
 
@@ -228,19 +228,11 @@ def sms_cost_fx(messages: DataFrame, touches: DataFrame, sms_rates: DataFrame, f
     The FX rate is the USD row with the latest ``rate_date`` on or before the
     send date. Sends with no card rate or no FX rate add 0.
     """
-    events = attribution_events(messages, None, send_actions=("sms",))
-    credited = attribute(events, touches).where(F.col("credited"))
-    priced = effective_rate(
-        credited, sms_rates, event_date="event_time", card_from="dt_from", card_to="dt_to",
-        cost="cost_uah", out="sms_uah", event_key="owner_country", card_key="country",
-    )
+    priced = credited_events(touches, messages, None, None, sms_rates, send_actions=("sms",))
     fx = fx_rates.where(F.col("currency") == "USD").withColumn("_no_end", F.lit(None).cast("date"))
     converted = effective_rate(
         priced, fx, event_date="event_time", card_from="rate_date", card_to="_no_end",
         cost="uah_per_usd", out="_uah_per_usd",
     )
-    usd = money("sms_uah") / F.col("_uah_per_usd").cast("decimal(14,7)")
-    rows = converted.where(F.col("owner_country").isNotNull())
-    return rows.groupBy(F.col("owner_partner").alias("partner_id"), F.col("owner_country").alias("country")).agg(
-        as_double(F.coalesce(F.sum(usd), F.lit(0))).alias("cost_sms")
-    )
+    usd = times_events("sms_uah").cast("decimal(24,7)") / F.col("_uah_per_usd").cast("decimal(14,7)")
+    return converted.groupBy(*K).agg(as_double(F.coalesce(F.sum(usd), F.lit(0))).alias("cost_sms"))

@@ -18,9 +18,9 @@ from romiflow.functions.money import MONEY, as_double, money, money_total
 from romiflow.operators.rates import effective_rate
 from romiflow.plans.attribution import (
     RETENTION,
-    attribute,
+    SEND_ACTIONS,
     attribution_events,
-    price_sends,
+    credit,
 )
 
 K = ("partner_id", "country")
@@ -122,48 +122,71 @@ def credited_events(
     *,
     allow: Column | None = None,
     sources: Sequence[str] | None = None,
+    send_actions: Sequence[str] = SEND_ACTIONS,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Credited sends (priced) and retention sales, attributed in one pass."""
-    events = attribution_events(messages, conversions, allow=allow)
-    credited = attribute(events, touches, sources=sources).where(F.col("credited"))
-    if messages is not None:
-        credited = price_sends(credited, email_rates, sms_rates)
+    """Credited sends and retention sales per kind, partner, country and day (``event_time``), and ``by``.
+
+    Retention sales take the conversion's country; sends take the owner's. Sends are
+    counted first and priced after, so the rate cards meet only one row per group:
+    ``events`` is the number of rows, ``email_usd`` and ``sms_uah`` the price of one send.
+    """
+    events = attribution_events(messages, conversions, allow=allow, send_actions=send_actions)
+    country = F.when(F.col("kind") == RETENTION, F.col("event_country")).otherwise(F.col("owner_country"))
+    rows = credit(events, touches, sources=sources).select(
+        *by, "kind", F.col("owner_partner").alias("partner_id"), country.alias("country"),
+        F.to_date("event_time").cast("timestamp_ntz").alias("event_time"), "revenue",
+    )
+    daily = rows.where(F.col("country").isNotNull()).groupBy(*by, "kind", *K, "event_time").agg(
+        F.count(F.lit(1)).alias("events"), F.sum(money("revenue")).alias("revenue")
+    )
+    no_price = F.lit(None).cast("double")
+    if email_rates is None:
+        daily = daily.withColumn("email_usd", no_price)
     else:
-        credited = credited.withColumn("email_usd", F.lit(None).cast("double")).withColumn(
-            "sms_uah", F.lit(None).cast("double")
+        daily = effective_rate(
+            daily, email_rates, event_date="event_time", card_from="dt_from", card_to="dt_to",
+            cost="cost_usd", out="email_usd", applies=F.col("kind") == "email",
         )
-    return credited
+    if sms_rates is None:
+        return daily.withColumn("sms_uah", no_price)
+    return effective_rate(
+        daily, sms_rates, event_date="event_time", card_from="dt_from", card_to="dt_to",
+        cost="cost_uah", out="sms_uah", event_key="country", card_key="country", applies=F.col("kind") == "sms",
+    )
+
+
+def times_events(price: Column | str) -> Column:
+    """An exact price times the number of events; the count is narrowed so that all 7 decimals stay."""
+    return money(price) * F.col("events").cast("decimal(10,0)")
 
 
 def attributed_base(credited: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Retention revenue, email cost and SMS cost (in UAH) per partner and country.
 
-    Retention sales take the conversion's country; sends take the owner's.
     ``n_*`` count contributing rows, so each staging table keeps only its own keys.
     """
     kind = F.col("kind")
-    country = F.when(kind == RETENTION, F.col("event_country")).otherwise(F.col("owner_country"))
-    rows = credited.select(
-        *by, F.col("owner_partner").alias("partner_id"), country.alias("country"), "kind",
-        "revenue", "email_usd", "sms_uah",
-    ).where(F.col("country").isNotNull())
-
-    def total(when_kind: str, value: str) -> Column:
-        return F.coalesce(F.sum(F.when(kind == when_kind, money(value))), F.lit(0).cast(MONEY))
-
-    return rows.groupBy(*by, *K).agg(
-        total(RETENTION, "revenue").alias("retention_revenue"),
-        F.count_if(kind == RETENTION).alias("n_retention"),
-        total("email", "email_usd").alias("cost_email"),
-        F.count_if(kind == "email").alias("n_email"),
-        total("sms", "sms_uah").alias("sms_uah"),
-        F.count_if(kind == "sms").alias("n_sms"),
+
+    def total(when_kind: str, value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(kind == when_kind, value)).cast("decimal(30,7)"), F.lit(0).cast(MONEY))
+
+    def rows(when_kind: str) -> Column:
+        return F.coalesce(F.sum(F.when(kind == when_kind, F.col("events"))), F.lit(0).cast("bigint"))
+
+    return credited.groupBy(*by, *K).agg(
+        total(RETENTION, F.col("revenue")).alias("retention_revenue"),
+        rows(RETENTION).alias("n_retention"),
+        total("email", times_events("email_usd")).alias("cost_email"),
+        rows("email").alias("n_email"),
+        total("sms", times_events("sms_uah")).alias("sms_uah"),
+        rows("sms").alias("n_sms"),
     )
 
 
 def sms_usd(uah: Column) -> Column:
-    """Exact UAH total divided by the fixed rate, as a 10-place decimal."""
-    return uah.cast("decimal(24,7)") / F.lit(UAH_PER_USD).cast("decimal(2,0)")
+    """A UAH total in USD at the fixed rate, unrounded."""
+    return uah.cast("double") / F.lit(float(UAH_PER_USD))
 
 
 def retention_revenue(
@@ -177,29 +200,13 @@ def retention_revenue(
     )
 
 
-def _send_base(messages, touches, email_rates, sms_rates, action: str) -> DataFrame:
-    events = attribution_events(messages, None, send_actions=(action,))
-    credited = attribute(events, touches).where(F.col("credited"))
-    if action == "email":
-        credited = effective_rate(
-            credited, email_rates, event_date="event_time", card_from="dt_from", card_to="dt_to",
-            cost="cost_usd", out="email_usd",
-        ).withColumn("sms_uah", F.lit(None).cast("double"))
-    else:
-        credited = effective_rate(
-            credited, sms_rates, event_date="event_time", card_from="dt_from", card_to="dt_to",
-            cost="cost_uah", out="sms_uah", event_key="owner_country", card_key="country",
-        ).withColumn("email_usd", F.lit(None).cast("double"))
-    return attributed_base(credited)
-
-
 def email_cost(messages: DataFrame, touches: DataFrame, email_rates: DataFrame) -> DataFrame:
     """USD cost of CPA-attributed email sends per owner partner and country."""
-    base = _send_base(messages, touches, email_rates, None, "email")
+    base = attributed_base(credited_events(touches, messages, None, email_rates, send_actions=("email",)))
     return base.where(F.col("n_email") > 0).select(*K, as_double(F.col("cost_email")).alias("cost_email"))
 
 
 def sms_cost(messages: DataFrame, touches: DataFrame, sms_rates: DataFrame) -> DataFrame:
     """USD cost (at the fixed UAH rate) of CPA-attributed SMS sends per owner partner and country."""
-    base = _send_base(messages, touches, None, sms_rates, "sms")
-    return base.where(F.col("n_sms") > 0).select(*K, as_double(sms_usd(F.col("sms_uah"))).alias("cost_sms"))
+    base = attributed_base(credited_events(touches, messages, None, None, sms_rates, send_actions=("sms",)))
+    return base.where(F.col("n_sms") > 0).select(*K, sms_usd(F.col("sms_uah")).alias("cost_sms"))

@@ -2,6 +2,8 @@
 
 from decimal import Decimal
 
+import pytest
+
 from romiflow.plans.mart import derived_columns
 
 
@@ -36,3 +38,18 @@ def test_zero_denominators_give_null(spark):
     for k in ("unique_pct", "epl_primary", "epl_total", "cr_pct", "romi_new_user", "romi_retention", "gpm_pct", "romi_tot"):
         assert row[k] is None
     assert row["profit_tot"] == 0.0
+
+
+def test_unrounded_values_equal_plain_division(spark):
+    z = Decimal("0")
+    base = spark.createDataFrame(
+        [("p_1", "co", 1, 3, 2, Decimal("10"), Decimal("7"), z, z, Decimal("0.2"), z)],
+        "partner_id string, country string, registrations bigint, all_leads bigint, sales bigint, "
+        "revenue decimal(30,7), cost_cpa decimal(30,7), retention_revenue decimal(30,7), cost_email decimal(30,7), "
+        "sms_uah decimal(30,7), adsense_revenue decimal(30,7)",
+    )
+    row = derived_columns(base, rounded=False).collect()[0]
+    expected = {"cost_sms": 0.2 / 41, "unique_pct": 100 / 3, "romi_new_user": 300 / 7, "cost_tot": 7 + 0.2 / 41,
+                "romi_tot": 100 * (3 - 0.2 / 41) / (7 + 0.2 / 41), "romi_retention": -100.0}
+    for name, value in expected.items():
+        assert row[name] == pytest.approx(value, rel=1e-12), name
