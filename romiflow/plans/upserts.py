@@ -18,11 +18,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from romiflow.operators.firsts import latest_per_key
+from romiflow.session import read_log
 from romiflow.sources.tables import column_names, schema_of
 
 CONVERSION_COLUMNS = column_names("conversions")
@@ -46,10 +46,7 @@ class ConversionTable:
         self.log_path = f"{self.path}/_log"
 
     def _log(self) -> list:
-        try:
-            return self.spark.read.parquet(self.log_path).orderBy("version").collect()
-        except AnalysisException:
-            return []
+        return read_log(self.spark, self.log_path, "version")
 
     def applied_batches(self) -> set[str]:
         return {r["batch_id"] for r in self._log()}

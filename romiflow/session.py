@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Row, SparkSession
 
 
 def output_root(spark: SparkSession) -> str:
@@ -23,3 +24,13 @@ def job_dir(spark: SparkSession, job: str, sources: str) -> str:
     """A stable output folder for ``job`` over the source folder ``sources``."""
     tag = hashlib.sha1(sources.rstrip("/").encode()).hexdigest()[:12]
     return f"{output_root(spark)}/romiflow/{job}/{tag}"
+
+
+def read_log(spark: SparkSession, path: str, order: str) -> list[Row]:
+    """The rows of a commit log in order; none if it was never written. Any other read error is raised."""
+    try:
+        return spark.read.parquet(path).orderBy(order).collect()
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return []
