@@ -4,7 +4,8 @@ Texts are sequences of overlapping five-word shingles, each labelled with its
 occurrence number. A sketch takes the few smallest shingles under a random hash and
 keeps them in text order, so two texts agree on it only if they share these shingles
 in the same order. Texts that agree on any sketch are compared by an alignment whose
-band is as wide as the wanted similarity permits.
+band is as wide as the wanted similarity permits. Where many texts share a long passage,
+sketches say little; there the rarest shingles of each text show which pairs can be alike.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from romiflow.llm.bloom import drop_ids
@@ -29,6 +30,8 @@ SIMILARITY = 0.8
 SKETCHES, DRAWN = 16, 4
 # Members that a bucket's texts are compared with where one was not enough.
 CENTERS = 3
+# Counters of how common shingles are: in one slice, merged in one task, and in all (one byte each).
+SLICE, MAX_COUNTERS = 1 << 16, 1 << 26
 
 _SEEDS = mix(np.arange(7, 7 + SKETCHES, dtype=np.uint64)) | np.uint64(1)
 
@@ -136,14 +139,88 @@ def _verified(pairs: DataFrame, sequences: DataFrame, similarity: float) -> Data
     return both.select("id", "center", "sequence", "center_sequence").mapInArrow(run, pairs.select("id", "center").schema)
 
 
+def _commonness(sequences: DataFrame) -> np.ndarray:
+    """log2 (rounded up) of how many texts hold a shingle, by the last bits of its hash; other shingles there count too."""
+    total = sequences.agg(F.sum(F.octet_length("sequence") / 4)).first()[0] or 1
+    counters = min(MAX_COUNTERS, max(SLICE, 2 << int(total).bit_length()))
+
+    def noted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.concatenate([labelled_shingles(np.frombuffer(x, "<u4")) for x in batch.column(1).to_pylist()] or [np.zeros(0, np.uint64)])
+            at, times = np.unique(found & np.uint64(counters - 1), return_counts=True)
+            edges = np.flatnonzero(np.diff(at // np.uint64(SLICE), prepend=np.uint64(1 << 40)))
+            low, times, parts = (at % np.uint64(SLICE)).astype("<u2"), times.astype("<u4"), list(zip(edges, [*edges[1:], len(at)], strict=True))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([int(at[lo]) // SLICE for lo, _ in parts], pa.int32()),
+                    pa.array([low[lo:hi].tobytes() for lo, hi in parts], pa.binary()),
+                    pa.array([times[lo:hi].tobytes() for lo, hi in parts], pa.binary()),
+                ],
+                ["slice", "at", "times"],
+            )
+
+    def merge(group: pa.Table) -> pa.Table:
+        at, times = (np.frombuffer(b"".join(group[name].to_pylist()), kind) for name, kind in (("at", "<u2"), ("times", "<u4")))
+        levels = np.ceil(np.log2(np.maximum(np.bincount(at, times, SLICE), 1))).astype(np.uint8)
+        return pa.table({"slice": group["slice"][:1], "levels": pa.array([levels.tobytes()])})
+
+    out = np.zeros(counters, np.uint8)
+    notes = sequences.mapInArrow(noted, "slice int, at binary, times binary")
+    for row in notes.groupBy("slice").applyInArrow(merge, "slice int, levels binary").toLocalIterator():
+        out[row["slice"] * SLICE :][:SLICE] = np.frombuffer(row["levels"], np.uint8)
+    return out
+
+
+def _possible_pairs(sequences: DataFrame, similarity: float) -> DataFrame:
+    """(id, center) for every pair of texts in different components that can be as similar as wanted.
+
+    `sequences` has id, sequence and component. With the shingles of all texts in one
+    order, rare ones first, the first shingle that two similar texts share comes early in
+    both: enough others must follow it. So only the first shingles of each text are
+    joined, and a passage that many texts share is not among them unless it is nearly
+    the whole text. The order affects the work, not the result.
+    """
+    common = sequences.sparkSession.sparkContext.broadcast(_commonness(sequences))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels = common.value
+        for batch in batches:
+            rows, tokens, left = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            size = np.zeros(batch.num_rows, np.int64)
+            for k, x in enumerate(batch.column(1).to_pylist()):
+                own = labelled_shingles(np.frombuffer(x, "<u4"))
+                level, n = levels[own & np.uint64(len(levels) - 1)], len(own)
+                first = np.lexsort((own, level))[: n - int(np.ceil(similarity * n - 1e-6)) + 1]
+                place = np.flatnonzero(level[first] > 0)  # the others are in no second text
+                rows.append(np.full(len(place), k))
+                tokens.append(own[first[place]])
+                left.append(n - place)
+                size[k] = n
+            at = np.concatenate(rows)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(at)), batch.column(2).take(pa.array(at)), pa.array(np.concatenate(tokens).view(np.int64)), pa.array(size[at]), pa.array(np.concatenate(left))],
+                ["id", "component", "shingle", "size", "left"],
+            )
+
+    kind = sequences.schema["id"].dataType.simpleString()
+    early = sequences.mapInArrow(run, f"id {kind}, component {kind}, shingle long, size long, left long").checkpoint()
+    part = 2 * similarity / (1 + similarity)  # of the smaller text's shingles, shared at least
+    small, large = early.where(F.col("left") >= F.col("size") * part - 1e-6).alias("s"), early.alias("l")
+    needed = (F.col("s.size") + F.col("l.size")) * (part / 2) - 1e-6
+    ordered = F.struct("s.size", "s.id") < F.struct("l.size", "l.id")
+    alike = (F.col("s.component") != F.col("l.component")) & ordered & (F.least("s.left", "l.left") >= needed)
+    return small.join(large, (F.col("s.shingle") == F.col("l.shingle")) & alike).select(F.col("s.id").alias("id"), F.col("l.id").alias("center")).distinct()
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For every row the class of near-duplicates it belongs to: id, class_id (its smallest id), class_size.
 
     Texts are linked if they share at least `similarity` of their five-word shingles in
     the same order; linked texts form a class, also by way of others. Texts with equal
     words are one text; texts without words are equal to each other. Every text of a
-    bucket is compared with one center. Buckets that then still hold several classes are
-    compared with CENTERS more, so the work grows with a bucket's size, not its square.
+    bucket is compared with one center, and with CENTERS more where the bucket then still
+    holds several classes. Texts of buckets that stay mixed are compared with every text
+    of another class that their rarest shingles don't rule out.
 
     A class whose ids are all null has a null class_id. Repeated rows are returned each;
     an empty table gives no rows; other columns are ignored.
@@ -160,15 +237,27 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     links = _verified(pairs, sequences, similarity).checkpoint()
     found = connected_components(links)
 
-    placed = members.join(found.toDF("id", "component"), "id", "left").select("id", "bucket", "center", F.coalesce("component", "id").alias("component"))
+    def placed() -> DataFrame:
+        return members.join(found.toDF("id", "component"), "id", "left").select("id", "bucket", "center", F.coalesce("component", "id").alias("component"))
+
+    def mixed(*facts: Column) -> DataFrame:
+        groups = placed().groupBy("bucket").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"), *facts)
+        return groups.where("low <> high").drop("low", "high").checkpoint()
+
     order = [F.min(F.struct(F.xxhash64("id", "bucket", F.lit(k)).alias("order"), F.col("id").alias("other"), F.col("component").alias("theirs"))) for k in range(CENTERS)]
-    mixed = placed.groupBy("bucket").agg(F.count("*").alias("members"), F.array(*order).alias("others"), F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = mixed.where("low <> high").select("bucket", "members", "others").checkpoint()
-    more = join_groups(placed, mixed, "bucket", "members", SKETCHES * total).select("id", "center", "component", F.inline("others"))
+    more = join_groups(placed(), mixed(F.array(*order).alias("others")), "bucket", "members", SKETCHES * total).select("id", "center", "component", F.inline("others"))
     more = more.where("component <> theirs and other <> center").select("id", F.col("other").alias("center")).distinct()
     more = _verified(more, sequences, similarity).checkpoint()
     if not more.isEmpty():
-        found = connected_components(links.unionByName(more))
+        links = links.unionByName(more)
+        found = connected_components(links)
+
+    unsure = join_groups(placed(), mixed(), "bucket", "members", SKETCHES * total).select("id", "component").distinct()
+    unsure = sequences.join(unsure, "id").checkpoint()
+    if not unsure.isEmpty():
+        more = _verified(_possible_pairs(unsure, similarity), sequences, similarity).checkpoint()
+        if not more.isEmpty():
+            found = connected_components(links.unionByName(more))
 
     named = texts.select("words", "copies", "id").join(found.toDF("id", "component"), "id", "left")
     named = named.select("words", "copies", "id", F.coalesce("component", "id").alias("component")).checkpoint()

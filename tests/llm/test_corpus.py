@@ -55,6 +55,15 @@ def test_near_duplicates_are_found_and_others_left_alone(spark):
     assert {r["doc_id"]: r["class_id"] for r in got.collect()} == {1: 1, 2: 1, 3: 3, 4: 4}
 
 
+def test_near_duplicates_among_texts_with_one_long_passage(spark):
+    passage, rows = words(10, 340), []
+    for k in range(150):
+        own = words(1000 + k, 60)
+        rows += [(2 * k, " ".join(passage + own)), (2 * k + 1, " ".join(passage + own[:22] + words(5000 + k, 38)))]
+    got = near_dedup.near_duplicates(docs(spark, rows)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == {i: i - i % 2 for i in range(300)}
+
+
 def test_alignment_needs_the_same_order():
     text = np.array([zlib.crc32(w.encode()) for w in words(3, 200)], np.uint32)
     a, moved = near_dedup.labelled_shingles(text), near_dedup.labelled_shingles(np.concatenate([text[100:], text[:100]]))
