@@ -1,6 +1,8 @@
 """Toxicity by multiple-instance learning: sentence scores, joined by noisy-or, learned from document labels.
 
 A document is toxic if any of its sentences is: P(doc) = 1 - prod(1 - P(sentence)).
+Sentences without any indicator of toxicity count once for the whole document, however
+many there are, so that length alone makes no document toxic.
 Only document labels are needed to fit the sentence model, and the fitted model then
 points at the sentences that make a document toxic.
 """
@@ -116,10 +118,11 @@ def fit(samples: DataFrame) -> Model:
     moment, scale = np.zeros(len(features) + 1), np.zeros(len(features) + 1)
     for step in range(1, STEPS + 1):  # Adam on the likelihood of the documents' labels
         z = bias + np.bincount(sentence, weights[feature], len(doc))
-        clean = np.add.reduceat(np.logaddexp(0, z), first)  # -log P(no toxic sentence)
+        clean = np.logaddexp(0, bias) + np.add.reduceat(_excess(z, bias), first)  # -log P(no toxic sentence)
         pull = np.where(labels, -np.exp(-clean) / np.maximum(-np.expm1(-clean), 1e-9), 1.0) * balance
         slope = pull[doc] * _sigmoid(z)
-        gradient = np.append(np.bincount(feature, slope[sentence], len(features)) + 1e-5 * weights, slope.sum())
+        base = _sigmoid(bias) * (pull.sum() - pull @ count)
+        gradient = np.append(np.bincount(feature, slope[sentence], len(features)) + 1e-5 * weights, slope.sum() + base)
         moment += 0.1 * (gradient - moment)
         scale += 0.01 * (gradient**2 - scale)
         change = 0.2 * (moment / (1 - 0.9**step)) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-6)
@@ -127,6 +130,11 @@ def fit(samples: DataFrame) -> Model:
     return Model(features, weights, float(bias))
 
 
+def _excess(z: np.ndarray, bias: float) -> np.ndarray:
+    """What sentences add to -log P(no toxic sentence) beyond one without any feature."""
+    return np.where(z > bias, np.logaddexp(0, z) - np.logaddexp(0, bias), 0.0)
+
+
 def _sigmoid(z: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -z))
 
@@ -145,9 +153,10 @@ def _scores(texts: pa.Array, model: Model) -> tuple[np.ndarray, Words, np.ndarra
     starts, at = sentences(words), _find(_features(words), model.features)
     value = np.append(model.weights, 0.0)[at].sum(axis=0)
     z = model.bias + (np.add.reduceat(value, starts) if len(starts) else value)
-    clean = np.concatenate([[0], np.cumsum(np.logaddexp(0, z))])
+    clean = np.concatenate([[0], np.cumsum(_excess(z, model.bias))])
     cuts = np.searchsorted(starts, words.first)
-    return -np.expm1(-(clean[cuts[1:]] - clean[cuts[:-1]])), words, starts, _sigmoid(z)
+    base = np.where(words.counts() > 0, np.logaddexp(0, model.bias), 0.0)
+    return -np.expm1(-(base + clean[cuts[1:]] - clean[cuts[:-1]])), words, starts, _sigmoid(z)
 
 
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:

@@ -135,6 +135,11 @@ def test_toxic_sentence_is_located(spark):
     assert [(s["start"], s["end"]) for s in got[1]["toxic_sentences"]] == [(13, 30)]
 
 
+def test_length_alone_is_not_toxic(spark):
+    model = toxicity.Model(np.zeros(0, np.uint64), np.zeros(0), -7.0)
+    assert toxicity.score(docs(spark, [(1, "all is well. " * 20_000)]), model).first()["score"] < 0.01
+
+
 def test_token_ids_equal_those_of_the_whole_text():
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     whole = Tokenizer.from_file(tokenizer_file)
