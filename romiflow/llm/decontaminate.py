@@ -1,8 +1,8 @@
 """Benchmark decontamination that also catches questions with other numbers, names or units.
 
 Texts are turned into templates: numbers, names and units become typed placeholders.
-Runs of template words are matched by a hash join, and a match counts only if the
-replaced values agree one to one over the whole matched stretch.
+Runs of template words are matched by a hash join. A match in other values counts only if
+each value of the item has one value in the document over the whole matched stretch.
 """
 
 from __future__ import annotations
@@ -99,17 +99,19 @@ def contaminated(
     known = docs.sparkSession.sparkContext.broadcast(bloom_filter(items.select("window"), items.count()))
     hits = _windows(docs.where(F.col(id_col).isNotNull()), id_col, text_col, known).join(items, "window")
 
-    def distinct(name: str):
-        return F.size(F.array_distinct(F.transform("pairs", lambda p: p[name])))
-
+    own = F.col("values") == F.col("item_values")
     # A stretch has one shift between the two texts, so it has at most an item's number of windows.
     pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("values", "item_values"))))
     stretches = hits.groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.min("at").alias("start"), F.collect_set("item_at").alias("places"), pairs.alias("pairs")
+        pairs.alias("pairs"),
+        F.struct(F.min("at").alias("start"), F.collect_set("item_at").alias("places")).alias("all"),
+        F.struct(F.min(F.when(own, F.col("at"))).alias("start"), F.collect_set(F.when(own, F.col("item_at"))).alias("places")).alias("own"),
     )
-    one_to_one = (distinct("values") == F.size("pairs")) & (distinct("item_values") == F.size("pairs"))
+    # Two values of an item may become equal. Where one becomes two, only windows in the item's own values count.
+    consistent = F.size(F.array_distinct(F.transform("pairs", lambda p: p["item_values"]))) == F.size("pairs")
     same = F.forall("pairs", lambda p: p["values"] == p["item_values"])
-    found = stretches.where(one_to_one).select("id", "item", "start", F.explode("places").alias("place"), same.alias("exact"))
+    stretches = stretches.select("id", "item", F.when(consistent, F.col("all")).otherwise(F.col("own")).alias("match"), (same | ~consistent).alias("exact"))
+    found = stretches.select("id", "item", "match.start", F.explode("match.places").alias("place"), "exact")
     found = found.groupBy("id", "item").agg(F.min("start").alias("start"), F.count_distinct("place").alias("windows"), F.min("exact").alias("exact"))
     sizes = items.groupBy("item").agg(F.count_distinct("item_at").alias("of"))
     found = found.join(sizes, "item").withColumn("share", F.col("windows") / F.col("of")).where(F.col("share") >= min_share)

@@ -86,6 +86,14 @@ def test_changed_numbers_and_names_still_match_a_benchmark(spark):
     assert {r["doc_id"]: r["exact"] for r in got.collect()} == {1: True, 2: False}
 
 
+def test_equal_or_altered_values_still_match_a_benchmark(spark):
+    item = "yesterday Anna bought 12 red apples and then Anna gave 5 of them away to the old farmer who lives near the river and sells fresh milk"
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    equal, altered = item.replace("12", "7").replace("5", "7"), item.replace("Anna gave", "Carla gave")
+    got = decontaminate.contaminated(docs(spark, [(1, equal), (2, altered)]), bench)
+    assert {r["doc_id"]: r["exact"] for r in got.collect()} == {1: False, 2: True}
+
+
 def test_packing_places_every_token_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = {k: " ".join(words(k, 20 * k)) + " \n  x\ty  " for k in range(1, 25)}
