@@ -22,6 +22,8 @@ from romiflow.llm.words import Words, blocks, hash_words, sentences, windows
 WINDOW, MIN_LITERAL = 8, 5
 # Part of a benchmark item's windows that a document must hold.
 MIN_SHARE = 0.3
+# Words of one matched stretch that are enough whatever part of the item they are.
+MIN_WORDS = 25
 
 # Units of measure that count as such after a number.
 UNITS = (
@@ -92,6 +94,7 @@ def contaminated(
 
     Columns: id, item id, start (first matching word of the document), windows (matched),
     share (of the item's windows), exact (whether all values are the item's own).
+    A passage counts if it holds `min_share` of the item's windows or MIN_WORDS words.
     One row per document and item. Items of under WINDOW words have no window and are not found; null or
     empty texts match nothing; null ids are left out; repeated rows count once; other columns are ignored.
     """
@@ -111,10 +114,16 @@ def contaminated(
     consistent = F.size(F.array_distinct(F.transform("pairs", lambda p: p["item_values"]))) == F.size("pairs")
     same = F.forall("pairs", lambda p: p["values"] == p["item_values"])
     stretches = stretches.select("id", "item", F.when(consistent, F.col("all")).otherwise(F.col("own")).alias("match"), (same | ~consistent).alias("exact"))
-    found = stretches.select("id", "item", "match.start", F.explode("match.places").alias("place"), "exact")
-    found = found.groupBy("id", "item").agg(F.min("start").alias("start"), F.count_distinct("place").alias("windows"), F.min("exact").alias("exact"))
+    step = F.struct(F.lit(-WINDOW).cast("long").alias("last"), F.lit(0).cast("long").alias("words"))
+    covered = F.aggregate(
+        F.array_sort("match.places"), step, lambda s, at: F.struct(at.alias("last"), (s["words"] + F.least(at - s["last"], F.lit(WINDOW))).alias("words")), lambda s: s["words"]
+    )
+    found = stretches.select("id", "item", "match.start", F.explode("match.places").alias("place"), "exact", covered.alias("covered"))
+    found = found.groupBy("id", "item").agg(
+        F.min("start").alias("start"), F.count_distinct("place").alias("windows"), F.min("exact").alias("exact"), F.max("covered").alias("covered")
+    )
     sizes = items.groupBy("item").agg(F.count_distinct("item_at").alias("of"))
-    found = found.join(sizes, "item").withColumn("share", F.col("windows") / F.col("of")).where(F.col("share") >= min_share)
+    found = found.join(sizes, "item").withColumn("share", F.col("windows") / F.col("of")).where((F.col("share") >= min_share) | (F.col("covered") >= MIN_WORDS))
     return found.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "start", "windows", "share", "exact")
 
 

@@ -94,6 +94,13 @@ def test_equal_or_altered_values_still_match_a_benchmark(spark):
     assert {r["doc_id"]: r["exact"] for r in got.collect()} == {1: False, 2: True}
 
 
+def test_long_passage_of_a_longer_benchmark_item(spark):
+    item = words(20, 200)
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    got = decontaminate.contaminated(docs(spark, [(1, " ".join(words(21, 30) + item[70:120])), (2, " ".join(words(22, 30) + item[70:85]))]), bench)
+    assert [(r["doc_id"], r["windows"]) for r in got.collect()] == [(1, 43)]
+
+
 def test_packing_places_every_token_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = {k: " ".join(words(k, 20 * k)) + " \n  x\ty  " for k in range(1, 25)}
