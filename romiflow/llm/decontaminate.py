@@ -3,6 +3,7 @@
 Texts are turned into templates: numbers, names and units become typed placeholders.
 Runs of template words are matched by a hash join. A match in other values counts only if
 each value of the item has one value in the document over the whole matched stretch.
+Items too short or too full of values for a template are found word for word.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from romiflow.llm.bloom import bloom_filter, drop_ids, possibly_in
-from romiflow.llm.words import Words, blocks, hash_words, sentences, windows
+from romiflow.llm.words import Words, blocks, hash_words, mix, sentences, windows
 
 # Template words in a window, and how many of them must be literal.
 WINDOW, MIN_LITERAL = 8, 5
@@ -62,8 +63,13 @@ def template(words: Words, lowered: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return out, number | name | unit
 
 
-def _windows(docs: DataFrame, id_col: str, text_col: str, known=None) -> DataFrame:
-    """id, position, hash and replaced values of every template window; with `known`, a broadcast Bloom filter, of those in it."""
+def _windows(docs: DataFrame, id_col: str, text_col: str, known=None, sizes: tuple[int, ...] = ()) -> DataFrame:
+    """id, position, hash and replaced values of every template window, and the size of literal ones (else 0).
+
+    Without `known`, texts that have no template window give literal ones of WINDOW words,
+    or one of all their words. With `known`, a broadcast Bloom filter, every text gives
+    the template windows and the literal ones of `sizes` that are in it.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, text_col):
@@ -76,15 +82,24 @@ def _windows(docs: DataFrame, id_col: str, text_col: str, known=None) -> DataFra
             if known is not None:
                 keep &= possibly_in(found, known.value)
             found, at = found[keep], at[keep]
-            doc = np.searchsorted(words.first, at, side="right") - 1
             values = [lowered[k : k + WINDOW][replaced[k : k + WINDOW]].view(np.int64) for k in at]
+            parts, wanted = [(found, at, np.zeros(len(at), np.int64))], np.minimum(words.counts(), WINDOW)
+            wanted[np.searchsorted(words.first, at, side="right") - 1] = 0
+            for size in sizes if known is not None else np.unique(wanted[wanted > 0]).tolist():
+                found, at = windows(words, lowered, size)
+                found = mix(found + np.uint64(size))  # apart from templates
+                keep = possibly_in(found, known.value) if known is not None else wanted[np.searchsorted(words.first, at, side="right") - 1] == size
+                parts.append((found[keep], at[keep], np.full(keep.sum(), size)))
+            found, at, literal = (np.concatenate(x) for x in zip(*parts, strict=True))
+            values += [[]] * (len(at) - len(values))
+            doc = np.searchsorted(words.first, at, side="right") - 1
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(doc)), pa.array(at - words.first[doc]), pa.array(found.view(np.int64)), pa.array(values, pa.list_(pa.int64()))],
-                ["id", "at", "window", "values"],
+                [batch.column(0).take(pa.array(doc)), pa.array(at - words.first[doc]), pa.array(found.view(np.int64)), pa.array(values, pa.list_(pa.int64())), pa.array(literal)],
+                ["id", "at", "window", "values", "literal"],
             )
 
     kind = docs.select(id_col).schema[0].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(run, f"id {kind}, at long, window long, values array<long>")
+    return docs.select(id_col, text_col).mapInArrow(run, f"id {kind}, at long, window long, values array<long>, literal long")
 
 
 def contaminated(
@@ -95,12 +110,13 @@ def contaminated(
     Columns: id, item id, start (first matching word of the document), windows (matched),
     share (of the item's windows), exact (whether all values are the item's own).
     A passage counts if it holds `min_share` of the item's windows or MIN_WORDS words.
-    One row per document and item. Items of under WINDOW words have no window and are not found; null or
+    One row per document and item. Items of under WINDOW words are found as a whole only, in their own values; null or
     empty texts match nothing; null ids are left out; repeated rows count once; other columns are ignored.
     """
-    items = _windows(benchmark.where(F.col(item_col).isNotNull()), item_col, text_col).toDF("item", "item_at", "window", "item_values").distinct().checkpoint()
+    items = _windows(benchmark.where(F.col(item_col).isNotNull()), item_col, text_col).toDF("item", "item_at", "window", "item_values", "literal").distinct().checkpoint()
     known = docs.sparkSession.sparkContext.broadcast(bloom_filter(items.select("window"), items.count()))
-    hits = _windows(docs.where(F.col(id_col).isNotNull()), id_col, text_col, known).join(items, "window")
+    sizes = tuple(r[0] for r in items.where("literal > 0").select("literal").distinct().collect())  # at most WINDOW
+    hits = _windows(docs.where(F.col(id_col).isNotNull()), id_col, text_col, known, sizes).drop("literal").join(items, "window")
 
     own = F.col("values") == F.col("item_values")
     # A stretch has one shift between the two texts, so it has at most an item's number of windows.

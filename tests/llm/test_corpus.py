@@ -101,6 +101,14 @@ def test_long_passage_of_a_longer_benchmark_item(spark):
     assert [(r["doc_id"], r["windows"]) for r in got.collect()] == [(1, 43)]
 
 
+def test_short_and_dense_benchmark_items_are_found_word_for_word(spark):
+    short, dense = "What is 12 times 7", "1 2 3 5 8 13 21 34 55 89 what next"
+    bench = spark.createDataFrame([(1, short), (2, dense)], "item_id long, text string")
+    texts = [(1, f"a question: {short}? easy"), (2, f"go on with {dense}"), (3, "What is 13 times 7"), (4, dense.replace("13", "14").replace("5 ", "6 "))]
+    got = decontaminate.contaminated(docs(spark, texts), bench)
+    assert {(r["doc_id"], r["item_id"], r["exact"]) for r in got.collect()} == {(1, 1, True), (2, 2, True)}
+
+
 def test_packing_places_every_token_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = {k: " ".join(words(k, 20 * k)) + " \n  x\ty  " for k in range(1, 25)}
