@@ -4,7 +4,7 @@ Emails, addresses, card and phone numbers are found by their form. The word in f
 them is a candidate pattern. Patterns and the identifiers behind them form a graph on
 which confidence spreads: a pattern is as good as the share of its occurrences that
 lead to known identifiers, and an identifier becomes known behind a good pattern. Good
-patterns then mark identifiers of any other form.
+patterns then mark the token behind them, whatever its form.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ FORMS = {
     "card": r"[0-9]++(?:[ -][0-9]++)*+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-# A token with a digit: what an identifier of another form may look like.
-TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+# A token with a digit or @: every known form has one, and most other identifiers.
+TOKEN = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
 BRACKETS = ".,;:!?()[]{}<>\"'"
 
 # A pattern precedes at least this share of all tokens with a digit (so there are at most 1 / MIN_SHARE) and this many.
@@ -77,7 +77,7 @@ def known_forms(text: Column) -> Column:
 
 
 def mentions(text: Column) -> Column:
-    """Tokens with a digit: span and value without brackets and stops around them, and the word before in lower case."""
+    """Tokens with a digit or @: span and value without brackets and stops around them, and the word before in lower case."""
 
     def step(state: Column, x: Column) -> Column:
         start = state["at"] + F.length(x["before"])
@@ -95,6 +95,21 @@ def mentions(text: Column) -> Column:
     return F.aggregate(_matches(text, TOKEN), begin, step, lambda state: state["found"])
 
 
+def behind(text: Column, words: list[str]) -> Column:
+    """Spans of the tokens that follow one of `words`, without brackets and stops around them; they hold a letter or digit."""
+    plain = F.translate(text, "\t\n\r\f\x0b", "     ")
+    pieces = F.filter(F.transform(F.split(plain, " "), lambda w, k: F.struct(w.alias("word"), k.alias("at"))), lambda p: p["word"] != "")
+    pairs = F.zip_with(pieces, F.slice(pieces, 2, F.greatest(F.size(pieces), F.lit(1))), lambda a, b: F.struct(F.lower(a["word"]).alias("before"), b["word"].alias("word"), b["at"].alias("at")))
+    hits = F.filter(pairs, lambda p: p["before"].isin(words) & p["word"].rlike(r"[\p{L}\p{N}]"))
+
+    def span(p: Column) -> Column:
+        bare = F.ltrim(p["word"], F.lit(BRACKETS))
+        first = F.length(F.call_function("substring_index", plain, F.lit(" "), p["at"])) + 1 + F.length(p["word"]) - F.length(bare)
+        return F.struct(first.alias("start"), (first + F.length(F.rtrim(bare, F.lit(BRACKETS)))).alias("end"))
+
+    return F.transform(hits, span)
+
+
 def good_patterns(found: DataFrame, texts: DataFrame) -> list[str]:
     """Words that mostly precede identifiers, from the mentions of all texts.
 
@@ -127,16 +142,18 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     table gives no rows; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    rows = texts.select("id", known_forms(F.col("text")).alias("base"), mentions(F.col("text")).alias("mentions")).checkpoint()
+    rows = texts.select("id", "text", known_forms(F.col("text")).alias("base"))
 
     def touches(m: Column) -> Column:
         return F.exists("base", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
 
-    each = F.transform("mentions", lambda m: F.struct(m["value"].alias("value"), m["before"].alias("before"), touches(m).alias("known")))
+    each = F.transform(mentions(F.col("text")), lambda m: F.struct(m["value"].alias("value"), m["before"].alias("before"), touches(m).alias("known")))
     words = good_patterns(rows.select(F.inline(each)), texts)
-    more = F.filter("mentions", lambda m: m["before"].isin(words) & ~touches(m) & (m["end"] > m["start"]))
-    more = F.transform(more, lambda m: F.struct(F.lit(CONTEXT).alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
-    return rows.select(F.col("id").alias(id_col), (F.concat("base", more) if words else F.col("base")).alias("spans"))
+    if not words:
+        return rows.select(F.col("id").alias(id_col), F.col("base").alias("spans"))
+    marked = F.filter(behind(F.col("text"), words), lambda m: ~touches(m))
+    more = F.transform(marked, lambda m: F.struct(F.lit(CONTEXT).alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
+    return rows.select(F.col("id").alias(id_col), F.concat("base", more).alias("spans"))
 
 
 def joined(spans: Column) -> Column:

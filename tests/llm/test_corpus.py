@@ -150,6 +150,13 @@ def test_contexts_reveal_other_identifiers(spark):
     assert [tuple(s) for s in got] == [("context", 14, 23)]
 
 
+def test_identifiers_without_digits(spark):
+    names = ["".join(chr(97 + int(d)) for d in str(i)) for i in range(100, 130)]  # made-up addresses
+    known = [(i, f"write mailto: {name}@mail.example.com soon") for i, name in enumerate(names)]
+    got = pii.find_personal_data(docs(spark, [*known, (99, "write\n mailto:  (some_user), soon")])).where("doc_id = 99").first()["spans"]
+    assert [tuple(s) for s in got] == [("context", 17, 26)]
+
+
 def test_toxic_sentence_is_located(spark):
     rows = [(f"{' '.join(words(k, 12))}. " + ("you filthyword there. " if k % 4 == 0 else "") + " ".join(words(1000 + k, 9)), int(k % 4 == 0)) for k in range(200)]
     model = toxicity.fit(spark.createDataFrame(rows, "text string, label int"))
