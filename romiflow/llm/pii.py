@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from romiflow.llm.skew import join_groups
+
 # Forms of personal data. Repeats are possessive and runs start at their beginning, so
 # that long runs of one character class are read once; matches are those of the plain forms
 #   email [A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+
@@ -28,8 +30,8 @@ FORMS = {
 TOKEN = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
 BRACKETS = ".,;:!?()[]{}<>\"'"
 
-# A pattern precedes at least this share of all tokens with a digit (so there are at most 1 / MIN_SHARE) and this many.
-MIN_SHARE, MIN_COUNT = 0.001, 5
+# A pattern precedes at least this many tokens with a digit or @.
+MIN_COUNT = 5
 MIN_CONFIDENCE, ROUNDS = 0.5, 3
 CONTEXT = "context"
 
@@ -116,21 +118,21 @@ def good_patterns(found: DataFrame, texts: DataFrame) -> list[str]:
     `found` has the columns value, before and known (inside a known form).
     """
     edges = found.where("before <> ''").groupBy("before", "value").agg(F.count("*").alias("n"), F.max("known").alias("known")).checkpoint()
-    total = edges.agg(F.sum("n")).first()[0] or 0
-    frequent = edges.groupBy("before").agg(F.sum("n").alias("n")).where(F.col("n") >= max(MIN_COUNT, total * MIN_SHARE))
-    words = [r["before"] for r in frequent.select("before").collect()]  # at most 1 / MIN_SHARE
-    if not words:
-        return []
-    own = F.filter(F.split(F.lower("text"), r"\s+"), lambda w: w.isin(words))
-    seen = texts.select(F.explode(own).alias("before")).groupBy("before").agg(F.count("*").alias("occurrences")).checkpoint()
-    edges = edges.join(F.broadcast(seen), "before").checkpoint()
-    values = edges.groupBy("value").agg(F.max(F.col("known").cast("double")).alias("belief"))
-    scores = None
+    total = edges.count()
+    seen = texts.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("before")).groupBy("before").agg(F.count("*").alias("occurrences"))
+    patterns = edges.groupBy("before").agg(F.sum("n").alias("followed"), F.count("*").alias("members")).where(F.col("followed") >= MIN_COUNT).join(seen, "before")
+    # Even if all their tokens were identifiers, the others would stay below MIN_CONFIDENCE.
+    patterns = patterns.where(F.col("followed") >= MIN_CONFIDENCE * (F.col("occurrences") + 1)).select("before", "occurrences", "members").checkpoint()
+    edges = join_groups(edges, patterns, "before", "members", total).drop("members").checkpoint()
+    known, members = F.max(F.col("known").cast("double")), F.count("*").alias("members")
+    values, scores = edges.groupBy("value").agg(known.alias("belief"), members).checkpoint(), None
     for _ in range(ROUNDS):
-        scores = edges.join(values, "value").groupBy("before").agg((F.sum(F.col("n") * F.col("belief")) / (F.max("occurrences") + 1)).alias("confidence")).checkpoint()
+        believed = join_groups(edges, values, "value", "members", total).drop("members")
+        scores = believed.groupBy("before").agg((F.sum(F.col("n") * F.col("belief")) / (F.max("occurrences") + 1)).alias("confidence"), members).checkpoint()
         doubt = F.when(F.col("confidence") >= MIN_CONFIDENCE, F.greatest(1 - F.col("confidence"), F.lit(1e-6))).otherwise(1.0)
         spread = 1 - F.exp(F.sum(F.log(doubt)))
-        values = edges.join(F.broadcast(scores), "before").groupBy("value").agg(F.greatest(F.max(F.col("known").cast("double")), spread).alias("belief"))
+        scored = join_groups(edges, scores, "before", "members", total).drop("members")
+        values = scored.groupBy("value").agg(F.greatest(known, spread).alias("belief"), members).checkpoint()
     return sorted(r["before"] for r in scores.where(F.col("confidence") >= MIN_CONFIDENCE).collect())
 
 

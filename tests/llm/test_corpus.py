@@ -157,6 +157,13 @@ def test_identifiers_without_digits(spark):
     assert [tuple(s) for s in got] == [("context", 17, 26)]
 
 
+def test_rare_contexts_count_among_many_numbers(spark):
+    known = [(i, f"my account: someone{i}@mail.example.com there") for i in range(12)]  # made-up addresses
+    prices = [(100 + i, " ".join(f"costs {k}" for k in range(1000))) for i in range(20)]
+    got = pii.find_personal_data(docs(spark, [*known, *prices, (99, "my account: user#4711 there")])).where("doc_id = 99").first()["spans"]
+    assert [tuple(s) for s in got] == [("context", 12, 21)]
+
+
 def test_toxic_sentence_is_located(spark):
     rows = [(f"{' '.join(words(k, 12))}. " + ("you filthyword there. " if k % 4 == 0 else "") + " ".join(words(1000 + k, 9)), int(k % 4 == 0)) for k in range(200)]
     model = toxicity.fit(spark.createDataFrame(rows, "text string, label int"))
