@@ -3,75 +3,24 @@
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from codecs import charmap_decode
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from romiflow.llm.tokens import encoder
+
 # Pieces packed together in one task: enough for full sequences, small enough for any executor.
 GROUP_PIECES = 20_000
-# Distinct words whose token ids a worker remembers; those unused since half as many new ones came are forgotten.
-CACHED_WORDS = 100_000
-# White space and the text after it, up to punctuation that follows a letter or digit. A token never continues
-# from text into white space, nor from a letter or digit into punctuation, so these units can be encoded one by
-# one. (\x1c-\x1f are text to the tokenizer.)
-UNIT = re.compile(
-    r"[^\S\x1c-\x1f]*(?:[A-Za-z0-9\xC0-\xD6\xD8-\xF6\xF8-\u024F]++(?=[!-/:-@\[-`{-~])|[\S\x1c-\x1f]+)|[^\S\x1c-\x1f]+"
-)
-# One token of the split before byte pairs are merged, so the merge model can take it directly.
-WORD = re.compile(r" ?[A-Za-z\xC0-\xD6\xD8-\xF6\xF8-\u024F]+")
-# The character that stands for each byte in a byte-level vocabulary: itself if it prints, else the next from U+0100.
-_PRINTS = [33 <= b <= 126 or 161 <= b <= 172 or b >= 174 for b in range(256)]
-BYTE_CHARS = "".join(chr(b if _PRINTS[b] else 256 + b - sum(_PRINTS[:b])) for b in range(256))
-
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
-class _WordIds(dict):
-    """Token ids (little-endian 32-bit) of a unit of text by a byte-level tokenizer file, encoded when first seen."""
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names inside a text are ordinary text
-        self.model = self.tokenizer.model
-        self.older: dict[str, bytes] = {}
-
-    def encode(self, unit: str) -> bytes:
-        if WORD.fullmatch(unit):
-            ids = [token.id for token in self.model.tokenize(charmap_decode(unit.encode(), "strict", BYTE_CHARS)[0])]
-        else:
-            ids = self.tokenizer.encode(unit, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
-
-    def __missing__(self, unit: str) -> bytes:
-        ids = self.older.get(unit)
-        if ids is None:
-            ids = self.encode(unit)
-        if len(unit) < 100:
-            if len(self) >= CACHED_WORDS // 2:
-                self.older = dict(self)
-                self.clear()
-            self[unit] = ids
-        return ids
-
-
-@lru_cache(1)
-def _word_ids(path: str) -> _WordIds:
-    return _WordIds(path)
-
-
 def encode(text: str | None, tokenizer_file: str) -> bytes:
     """Token ids of a whole text, then the closing id 0, as little-endian unsigned 32-bit numbers."""
-    ids = _word_ids(tokenizer_file)
-    return b"".join(map(ids.__getitem__, UNIT.findall(text or ""))) + bytes(4)
+    return encoder(tokenizer_file)(text).tobytes() + bytes(4)
 
 
 def cut(total: int, size: int) -> list[tuple[int, int]]:
@@ -169,7 +118,9 @@ def pack(docs: DataFrame, size: int = 2048, tokenizer_file: str | None = None, i
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = token_pieces(docs, tokenizer_file, size, id_col, text_col)
-    groups = docs.count() // GROUP_PIECES + 1
+    # A token has one byte or more, so this is at least the number of pieces.
+    count, bytes_all = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0))).first()
+    groups = (count + bytes_all // size) // GROUP_PIECES + 1
 
     def run(group: pa.Table) -> pa.Table:
         group = group.sort_by([(c, "ascending") for c in ("length", id_col, "piece", "ids_crc32")])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from romiflow.llm import decontaminate, exact_dedup, importance, license_search, near_dedup, packing, pii, toxicity, url_rules
+from romiflow.llm import binary_packing, decontaminate, exact_dedup, importance, license_search, near_dedup, packing, pii, toxicity, url_rules
 from romiflow.llm.words import small_batches
 
 # URL rules: host, beginning of the path, verdict.
@@ -79,3 +79,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = toxicity.fit(toxicity.training_sample(docs, labels.where(~_held_out())))
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
     return toxicity.score(docs, model).select("doc_id", _held_out().alias("held_out"), "score", predicted, "toxic_sentences")
+
+
+def binary_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document as training sequences of 1 to 4096 tokens, all powers of two, in batches of one length."""
+    return binary_packing.binary_sequences(_documents(spark, sf_dir))
