@@ -24,6 +24,7 @@ from romiflow.config import CPA, RETENTION_CHANNELS, UAH_PER_USD
 from romiflow.functions.campaigns import pooled_allow_list
 from romiflow.operators.asof import asof_backward
 from romiflow.operators.firsts import first_per_key
+from romiflow.operators.hot import hot_keys
 from romiflow.operators.rates import effective_rate
 from romiflow.sources.typed import send_log, touch_log
 
@@ -68,6 +69,7 @@ def last_touch(
         payload=["utm_source", "export_row"],
         prefix="_lt_",
         matched=matched,
+        hot=hot_keys(touches.select("crm_id"), events.select(user)),
     )
     return out.withColumnRenamed("_lt_utm_source", source_col).withColumnRenamed("_lt_export_row", row_col)
 

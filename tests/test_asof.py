@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from romiflow.operators.asof import asof_backward
+from romiflow.operators.hot import hot_keys
 
 LEFT = "id long, k string, t timestamp_ntz"
 RIGHT = "k string, t timestamp_ntz, o long, src string"
@@ -76,7 +77,16 @@ def test_random_against_brute_force(spark, bucket_seconds):
     keys = ["hot"] * 6 + ["k1", "k2", "k3", None]
     right = [(rnd.choice(keys), _when(rnd, 60), i, rnd.choice(["CPA", "google", None])) for i in range(400)]
     left = [(i, rnd.choice(keys), _when(rnd, 70)) for i in range(300)]
-    assert run(spark, left, right, bucket_seconds=bucket_seconds) == brute(left, right)
+    expected = brute(left, right)
+    assert run(spark, left, right, bucket_seconds=bucket_seconds) == expected
+    assert run(spark, left, right, bucket_seconds=bucket_seconds, hot=["hot"]) == expected
+    assert run(spark, left, right, hot=[]) == expected
+
+
+def test_hot_keys_are_those_with_many_rows(spark):
+    keys = spark.createDataFrame([("hot",)] * 30 + [("k%d" % k,) for k in range(50)] + [(None,)] * 90, "k string")
+    assert hot_keys(keys, keys, rows=40) == ["hot"]
+    assert hot_keys(keys) == [] and hot_keys(keys.limit(0)) == []
 
 
 def test_row_count_and_partitioning_do_not_change_results(spark):
