@@ -50,3 +50,10 @@ def parse_day_first_date(c: Column | str) -> Column:
 def bad_time_text(raw: Column | str, parsed: Column) -> Column:
     """True where time text is present but did not parse."""
     return _col(raw).isNotNull() & parsed.isNull()
+
+
+def wall_micros(t: Column | str) -> Column:
+    """Microseconds of wall-clock time since 1970, so that differences don't depend on the session's time zone."""
+    t = _col(t)
+    minutes = (F.unix_date(F.to_date(t)).cast("long") * 24 + F.hour(t)) * 60 + F.minute(t)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")

@@ -39,7 +39,7 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _bucket(t: Column, bucket_seconds: int) -> Column:
+def time_bucket(t: Column, bucket_seconds: int) -> Column:
     # Wall-clock seconds since 1970-01-01 00:00, independent of the session zone
     # (to_date of a timestamp_ntz is its wall-clock date), so buckets follow time order.
     wall = (
@@ -78,7 +78,7 @@ def asof_backward(
     valid = lk.isNotNull() & lt.isNotNull()
 
     def bucket(key: Column, time: Column) -> Column:
-        whole = _bucket(time, bucket_seconds)
+        whole = time_bucket(time, bucket_seconds)
         return whole if hot is None else F.when(is_hot(key.cast("string"), hot), whole).otherwise(F.lit(0).cast("long"))
 
     spread = -1 - F.pmod(F.xxhash64(*[F.col(c) for c in left_cols]), F.lit(_UNMATCHABLE_SPREAD))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from romiflow.config import KNOWN_SOURCES
 from romiflow.functions.campaigns import strict_allow_list
-from romiflow.plans import audits, cohorts, direct, layers, lookups, mart, reports, staging, upserts
+from romiflow.plans import anomalies, attribution_models, audits, buyer_score, cohorts, direct, funnels, layers, lookups, mart, reports, restatements, staging, upserts
 from romiflow.session import job_dir
 from romiflow.streaming import aggregates as stream_aggregates
 from romiflow.streaming import incremental, mart_stream
@@ -76,6 +76,34 @@ def retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.retention_cohorts(*_src(spark, folder, "conversions", "touches"))
 
 
+def cohort_payback(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.cohort_payback(*_src(spark, folder, "touches", "conversions", "acquisitions"))
+
+
+def cohort_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.cohort_revenue_forecast(*_src(spark, folder, "touches", "conversions", "acquisitions"))
+
+
+def attribution_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return attribution_models.attribution_model_comparison(*_src(spark, folder, "conversions", "touches"))
+
+
+def new_user_buyer_score(spark: SparkSession, folder: str) -> DataFrame:
+    return buyer_score.new_user_buyer_score(*_src(spark, folder, "touches", "conversions"))
+
+
+def partner_lead_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return funnels.partner_lead_funnel(*_src(spark, folder, "touches", "conversions"))
+
+
+def partner_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return anomalies.partner_anomalies(*_src(spark, folder, "touches", "conversions", "acquisitions"))
+
+
+def month_close_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    return restatements.month_close_restatement(*_src(spark, folder, "conversions"))
+
+
 def user_owner(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.user_owner(*_src(spark, folder, "touches"))
 

@@ -208,16 +208,20 @@ def mart_monthly(
     )
 
 
-def partner_daily_metrics(touches: DataFrame, conversions: DataFrame, acquisitions: DataFrame) -> DataFrame:
-    """Daily leads, CPA sales, revenue and acquisition cost per partner and country."""
+def daily_base(touches: DataFrame, conversions: DataFrame, acquisitions: DataFrame) -> DataFrame:
+    """Exact daily leads, CPA sales, revenue and acquisition cost per partner and country."""
     touch_day = F.to_date(touch_time(touches))
     parts = [
         leads_base(touches.where(touch_day.isNotNull()), by=[touch_day.alias("day")]),
         sales_base(conversions.where(F.col("created_at").isNotNull()), by=[F.to_date("created_at").alias("day")]),
         acquisition_base(acquisitions.where(F.col("created_at").isNotNull()), by=[F.to_date("created_at").alias("day")]),
     ]
-    measures = ["registrations", "all_leads", "sales", "revenue", "cost_cpa"]
-    m = _bucketed_measures(parts, "day", measures)
+    return _bucketed_measures(parts, "day", ["registrations", "all_leads", "sales", "revenue", "cost_cpa"])
+
+
+def partner_daily_metrics(touches: DataFrame, conversions: DataFrame, acquisitions: DataFrame) -> DataFrame:
+    """Daily leads, CPA sales, revenue and acquisition cost per partner and country."""
+    m = daily_base(touches, conversions, acquisitions)
     return m.select("day", *K, "registrations", "all_leads", "sales",
                     as_double(F.col("revenue")).alias("revenue"), as_double(F.col("cost_cpa")).alias("cost_cpa"))
 
