@@ -23,6 +23,7 @@ from romiflow.streaming import incremental, mart_stream
 from romiflow.sources.exports import read_exports
 from romiflow.sources.tables import MART_SOURCES, SOURCES, read_source, schema_of, source_path
 from romiflow.sources.typed import typed_messages, typed_touches
+from romiflow.versions import VersionedTable
 
 
 def _src(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -34,10 +35,8 @@ def _mart_sources(spark: SparkSession, folder: str) -> list[DataFrame]:
 
 
 def _written(spark: SparkSession, folder: str, job: str, df: DataFrame) -> DataFrame:
-    """Writes a job's table, replacing its earlier output, and returns the written rows."""
-    path = f"{job_dir(spark, job, folder)}/table"
-    layers.write_table(df, path)
-    return spark.read.parquet(path)
+    """Writes a new version of a job's table and returns the written rows; earlier results stay readable."""
+    return VersionedTable(spark, job_dir(spark, job, folder)).write(df)
 
 
 def leads_by_partner(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,8 +67,13 @@ def sms_cost(spark: SparkSession, folder: str) -> DataFrame:
     return staging.sms_cost(*_src(spark, folder, "messages", "touches", "sms_rates"))
 
 
+def _mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The mart as the sources give it now, not written; a report computes only the columns it shows."""
+    return mart.partner_mart(*_mart_sources(spark, folder))
+
+
 def partner_mart(spark: SparkSession, folder: str) -> DataFrame:
-    return _written(spark, folder, "partner_mart", mart.partner_mart(*_mart_sources(spark, folder)))
+    return _written(spark, folder, "partner_mart", _mart(spark, folder))
 
 
 def retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,7 +239,8 @@ def rate_card_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def attributed_staging(spark: SparkSession, folder: str, job: str) -> dict[str, DataFrame]:
     """The seven attributed staging tables by name, from one attribution pass that ``job`` writes."""
-    exact = layers.staging_tables(_tables(spark, folder, MART_SOURCES), job_dir(spark, job, folder))
+    run_dir = f"{job_dir(spark, job, folder)}/run-{uuid.uuid4().hex}"
+    exact = layers.staging_tables(_tables(spark, folder, MART_SOURCES), run_dir)
 
     def measure(name: str) -> Column:
         if name == "cost_sms":
@@ -275,27 +280,27 @@ def retention_revenue_known_sources(spark: SparkSession, folder: str) -> DataFra
 
 
 def report_leads_page(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_page(partner_mart(spark, folder), "leads")
+    return reports.report_page(_mart(spark, folder), "leads")
 
 
 def report_sales_retention_page(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_page(partner_mart(spark, folder), "sales_retention")
+    return reports.report_page(_mart(spark, folder), "sales_retention")
 
 
 def report_ads_page(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_page(partner_mart(spark, folder), "ads")
+    return reports.report_page(_mart(spark, folder), "ads")
 
 
 def report_overview_page(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_page(partner_mart(spark, folder), "overview")
+    return reports.report_page(_mart(spark, folder), "overview")
 
 
 def top_partners_by_profit(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_partners_by_profit(partner_mart(spark, folder))
+    return reports.top_partners_by_profit(_mart(spark, folder))
 
 
 def mart_slice(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.mart_slice(partner_mart(spark, folder), countries=("mx", "co"))
+    return reports.mart_slice(_mart(spark, folder), countries=("mx", "co"))
 
 
 def mart_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -349,7 +354,7 @@ def staging_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_export(spark: SparkSession, folder: str) -> DataFrame:
     out = job_dir(spark, "dashboard_export", folder)
-    return layers.dashboard_export(partner_mart(spark, folder), f"{out}/export")
+    return layers.dashboard_export(_mart(spark, folder), f"{out}/export")
 
 
 def layered_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,13 +13,13 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from romiflow.functions.money import as_double
 from romiflow.plans.staging import K, ad_base, sales_base
 from romiflow.plans.upserts import ConversionTable
+from romiflow.session import read_log
 from romiflow.sources.typed import typed_touches
 from romiflow.streaming.sources import read_stream
 
@@ -50,12 +50,10 @@ class EpochResult:
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
 
     def current(self, schema) -> DataFrame:
-        try:
-            newest = self.spark.read.parquet(self.log_path).orderBy(F.desc("epoch"), F.desc("written_ns")).first()
-        except AnalysisException:
-            newest = None
-        if newest is None:
+        log = read_log(self.spark, self.log_path, "written_ns")
+        if not log:
             return self.spark.createDataFrame([], schema)
+        newest = max(log, key=lambda entry: (entry["epoch"], entry["written_ns"]))
         return self.spark.read.schema(schema).parquet(newest["data"])
 
 
