@@ -31,7 +31,7 @@ SKETCHES, DRAWN = 16, 4
 # Members that a bucket's texts are compared with where one was not enough.
 CENTERS = 3
 # Counters of how common shingles are: in one slice, merged in one task, and in all (one byte each).
-SLICE, MAX_COUNTERS = 1 << 16, 1 << 26
+SLICE, MAX_COUNTERS = 1 << 16, 1 << 24
 
 _SEEDS = mix(np.arange(7, 7 + SKETCHES, dtype=np.uint64)) | np.uint64(1)
 
@@ -204,6 +204,7 @@ def _possible_pairs(sequences: DataFrame, similarity: float) -> DataFrame:
 
     kind = sequences.schema["id"].dataType.simpleString()
     early = sequences.mapInArrow(run, f"id {kind}, component {kind}, shingle long, size long, left long").checkpoint()
+    common.destroy()
     part = 2 * similarity / (1 + similarity)  # of the smaller text's shingles, shared at least
     small, large = early.where(F.col("left") >= F.col("size") * part - 1e-6).alias("s"), early.alias("l")
     needed = (F.col("s.size") + F.col("l.size")) * (part / 2) - 1e-6
