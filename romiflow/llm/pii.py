@@ -26,6 +26,8 @@ FORMS = {
     "card": r"[0-9]++(?:[ -][0-9]++)*+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+# A cheap look at what any valid match has; most texts lack it, and the form is then not searched for.
+SIGNS = {"email": "@", "ip": r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){15}", "phone": r"\+[0-9]"}
 # A token with a digit or @: every known form has one, and most other identifiers.
 TOKEN = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
 BRACKETS = ".,;:!?()[]{}<>\"'"
@@ -35,6 +37,11 @@ MIN_COUNT = 5
 MIN_CONFIDENCE, ROUNDS = 0.5, 3
 CONTEXT = "context"
 
+# Longer texts are searched in parts of about this many characters. No form contains a line break, a tab, or a letter
+# and then a space, so a part may end there.
+PART = 4000
+PARTS = rf"(?s).{{{PART}}}.*?(?:[\t\n\r]|[A-Za-z](?= ))|.+"
+
 SPAN = "struct<kind:string,start:int,end:int>"
 MENTION = "struct<start:int,end:int,value:string,before:string>"
 
@@ -72,8 +79,10 @@ def known_forms(text: Column) -> Column:
             hit = x["match"].isNotNull() & _valid(kind, x["match"])
             return F.struct(end.alias("at"), F.when(hit, F.concat(state["found"], one)).otherwise(state["found"]).alias("found"))
 
-        begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
-        return F.aggregate(_matches(text, pattern), begin, step, lambda state: state["found"])
+        none = F.array().cast(f"array<{SPAN}>")
+        begin = F.struct(F.lit(0).alias("at"), none.alias("found"))
+        sign = F.contains(text, F.lit(SIGNS[kind])) if kind == "email" else text.rlike(SIGNS[kind])
+        return F.when(sign, F.aggregate(_matches(text, pattern), begin, step, lambda state: state["found"])).otherwise(none)
 
     return F.concat(*(spans(kind, pattern) for kind, pattern in FORMS.items()))
 
@@ -136,26 +145,57 @@ def good_patterns(found: DataFrame, texts: DataFrame) -> list[str]:
     return sorted(r["before"] for r in scores.where(F.col("confidence") >= MIN_CONFIDENCE).collect())
 
 
+def _parts(text: Column) -> Column:
+    """A text in parts: (at, lead, part), where `lead` is the last word of the part before, and `at` counts characters."""
+    pieces = F.when(F.length(text) <= 2 * PART, F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(PARTS), F.lit(0)))
+
+    def step(state: Column, part: Column) -> Column:
+        one = F.array(F.struct(state["at"].alias("at"), state["lead"].alias("lead"), part.alias("part")))
+        lead = F.regexp_extract(F.right(part, F.lit(PART)), r"\S*\s*$", 0)
+        return F.struct((state["at"] + F.length(part)).alias("at"), lead.alias("lead"), F.concat(state["found"], one).alias("found"))
+
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("lead"), F.array().cast("array<struct<at:int,lead:string,part:string>>").alias("found"))
+    return F.aggregate(pieces, begin, step, lambda state: state["found"])
+
+
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For every row: id and spans, an array of kind, start and end in characters.
 
     Kinds are those of FORMS, in that order, then `context` for identifiers found by a
-    pattern that don't touch a known form. Null text is empty; repeated rows are returned each; an empty
+    pattern that don't touch a known form. Long texts are searched part by part, so the work grows with
+    their length. Null text is empty; repeated rows are returned each; an empty
     table gives no rows; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    rows = texts.select("id", "text", known_forms(F.col("text")).alias("base"))
-
-    def touches(m: Column) -> Column:
-        return F.exists("base", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
-
-    each = F.transform(mentions(F.col("text")), lambda m: F.struct(m["value"].alias("value"), m["before"].alias("before"), touches(m).alias("known")))
-    words = good_patterns(rows.select(F.inline(each)), texts)
-    if not words:
-        return rows.select(F.col("id").alias(id_col), F.col("base").alias("spans"))
-    marked = F.filter(behind(F.col("text"), words), lambda m: ~touches(m))
-    more = F.transform(marked, lambda m: F.struct(F.lit(CONTEXT).alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
-    return rows.select(F.col("id").alias(id_col), F.concat("base", more).alias("spans"))
+    parts = F.transform(_parts(F.col("text")), lambda p: F.struct(p["at"].alias("at"), p["lead"].alias("lead"), p["part"].alias("part"), known_forms(p["part"]).alias("base")))
+    rows = texts.select("id", parts.alias("parts"))
+
+    def touches(m: Column, p: Column) -> Column:
+        before = F.length(p["lead"])  # mentions are placed in lead and part together
+        return F.exists(p["base"], lambda s: (s["start"] + before < m["end"]) & (m["start"] < s["end"] + before))
+
+    def noted(p: Column) -> Column:
+        own = F.filter(mentions(F.concat(p["lead"], p["part"])), lambda m: m["start"] >= F.length(p["lead"]))
+        return F.transform(own, lambda m: F.struct(m["value"].alias("value"), m["before"].alias("before"), touches(m, p).alias("known")))
+
+    words = good_patterns(rows.select(F.inline(F.flatten(F.transform("parts", noted)))), texts)
+
+    def marked(p: Column) -> Column:
+        shift = p["at"] - F.length(p["lead"])
+        new = F.filter(behind(F.concat(p["lead"], p["part"]), words), lambda m: (m["start"] >= F.length(p["lead"])) & ~touches(m, p))
+        return F.transform(new, lambda m: F.struct(F.lit(CONTEXT).alias("kind"), (m["start"] + shift).alias("start"), (m["end"] + shift).alias("end")))
+
+    def placed(p: Column) -> Column:
+        return F.transform(p["base"], lambda s: F.struct(s["kind"].alias("kind"), (s["start"] + p["at"]).alias("start"), (s["end"] + p["at"]).alias("end")))
+
+    found = F.flatten(F.transform("parts", placed))
+
+    def of_kind(kind: str) -> Column:
+        return F.filter(found, lambda s: s["kind"] == kind)
+
+    by_kind = F.when(F.size("parts") == 1, F.col("parts")[0]["base"]).otherwise(F.concat(*map(of_kind, FORMS)))
+    more = F.flatten(F.transform("parts", marked)) if words else F.array().cast(f"array<{SPAN}>")
+    return rows.select(F.col("id").alias(id_col), F.concat(by_kind, more).alias("spans"))
 
 
 def joined(spans: Column) -> Column:
