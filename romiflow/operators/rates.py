@@ -6,14 +6,14 @@ ends), optionally per key such as a country.
 ``effective_rate`` is the lookup used for costing: among the key's rows with
 ``dt_from <= d``, the one with the greatest ``dt_from`` (ties: highest cost)
 prices the day unless ``d >= dt_to``; an older row never stands in. Clipping
-each row's end at the next row's start makes the periods disjoint, so the
-lookup becomes a left range join that keeps one row per event.
+each row's end at the next row's start makes the periods disjoint, so every
+day has at most one price.
 
 ``interval_join`` is the plain inner interval join: every containing row
 matches, misses drop, overlaps repeat.
 
-Cards are dimension tables. They are broadcast only after their row count has
-been checked; a card beyond the limit takes a path that needs no broadcast.
+Cards are listed day by day and joined on key and day, so no event is compared
+with a whole card, and Spark chooses the kind of join from the sizes it measures.
 """
 
 from __future__ import annotations
@@ -22,12 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from romiflow.operators.asof import asof_backward
 from romiflow.operators.firsts import latest_per_key
 
-# Largest card, in rows, that is shipped to every task.
-BROADCAST_CARD_ROWS = 200_000
-
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -46,9 +42,9 @@ def _card(card: DataFrame, card_key, card_from: str, card_to: str, cost: str) ->
     ).where(F.col("_rk").isNotNull() & F.col("_rf").isNotNull())
 
 
-def card_fits_broadcast(card: DataFrame) -> bool:
-    """True when the card has at most ``BROADCAST_CARD_ROWS`` rows (runs a count)."""
-    return card.limit(BROADCAST_CARD_ROWS + 1).count() <= BROADCAST_CARD_ROWS
+def _by_day(periods: DataFrame, end: str) -> DataFrame:
+    """One row per day of each period, as ``_rd``."""
+    return periods.where(F.col("_rf") < F.col(end)).withColumn("_rd", F.explode(F.sequence("_rf", F.date_sub(end, 1))))
 
 
 def effective_rate(
@@ -75,31 +71,24 @@ def effective_rate(
     ev_key = _key(event_key)
     if applies is not None:
         ev_key = F.when(applies, ev_key)
-    if card_fits_broadcast(card):
-        # One row per (key, start): the highest cost wins, then the longest period.
-        starts = latest_per_key(rows, ["_rk", "_rf"], ["_rc", "_open", "_rt"], ["_rc", "_rt"])
-        nxt = F.lead("_rf").over(Window.partitionBy("_rk").orderBy("_rf"))
-        clipped = starts.withColumn("_re", F.least(F.col("_rt"), nxt)).select("_rk", "_rf", "_re", "_rc")
-        cond = (day >= F.col("_rf")) & (F.col("_re").isNull() | (day < F.col("_re")))
-        if event_key is not None or card_key is not None:
-            cond = (ev_key == F.col("_rk")) & cond
-        elif applies is not None:
-            cond = applies & cond
-        joined = events.join(F.broadcast(clipped), cond, "left")
-        return joined.select(*[F.col(c) for c in events.columns], F.col("_rc").alias(out))
-    matched = asof_backward(
-        events,
-        rows,
-        left_key=ev_key,
-        right_key="_rk",
-        left_time=day.cast("timestamp_ntz"),
-        right_time=F.col("_rf").cast("timestamp_ntz"),
-        right_order=["_rc", "_open", "_rt"],
-        payload=["_rc", "_rt"],
-        prefix="_hit",
-    )
-    priced = F.when(F.col("_hit_rt").isNull() | (day < F.col("_hit_rt")), F.col("_hit_rc"))
-    return matched.select(*[F.col(c) for c in events.columns], priced.alias(out))
+    # One row per (key, start): the highest cost wins, then the longest period.
+    starts = latest_per_key(rows, ["_rk", "_rf"], ["_rc", "_open", "_rt"], ["_rc", "_rt"])
+    nxt = F.lead("_rf").over(Window.partitionBy("_rk").orderBy("_rf"))
+    clipped = starts.withColumn("_re", F.least(F.col("_rt"), nxt))
+    days = _by_day(clipped, "_re").select("_rk", "_rd", "_rc")
+    joined = events.withColumn("_ek", ev_key).withColumn("_ed", day)
+    joined = joined.join(days, (F.col("_ek") == F.col("_rk")) & (F.col("_ed") == F.col("_rd")), "left")
+
+    # A key's last period may have no end; its price then holds from its start on.
+    last = clipped.where(F.col("_re").isNull()).select(F.col("_rk").alias("_lk"), F.col("_rf").alias("_lf"), F.col("_rc").alias("_lc"))
+    if event_key is None and card_key is None:
+        only = last.select("_lf", "_lc").first() or (None, None)
+        since, then = F.lit(only[0]).cast("date"), F.lit(only[1]).cast(card.schema[cost].dataType)
+    else:
+        joined = joined.join(last, F.col("_ek") == F.col("_lk"), "left")
+        since, then = F.col("_lf"), F.col("_lc")
+    later = F.when(F.col("_ek").isNotNull() & (F.col("_ed") >= since), then)
+    return joined.select(*[F.col(c) for c in events.columns], F.coalesce("_rc", later).alias(out))
 
 
 def interval_join(
@@ -115,9 +104,7 @@ def interval_join(
 ) -> DataFrame:
     """Inner join of events to every card row with ``dt_from <= date < dt_to``.
 
-    A NULL ``dt_to`` never matches, so every matching row covers finitely many
-    days; a card too large to broadcast is expanded to one row per covered day
-    and equi-joined on (key, day).
+    A NULL ``dt_to`` never matches.
     """
     rows = card.select(
         _key(card_key).alias("_rk"),
@@ -126,19 +113,8 @@ def interval_join(
         *[F.col(c).alias(f"_card_{c}") for c in card_cols],
     ).where(F.col("_rk").isNotNull() & F.col("_rf").isNotNull() & F.col("_rt").isNotNull())
     day = F.to_date(F.col(event_date))
-    keyed = event_key is not None or card_key is not None
-    ev_key = _key(event_key)
-    if card_fits_broadcast(card):
-        cond = (day >= F.col("_rf")) & (day < F.col("_rt"))
-        if keyed:
-            cond = (ev_key == F.col("_rk")) & cond
-        joined = events.join(F.broadcast(rows), cond, "inner")
-    else:
-        days = rows.where(F.col("_rf") < F.col("_rt")).withColumn(
-            "_rd", F.explode(F.sequence("_rf", F.date_sub("_rt", 1)))
-        )
-        ev = events.withColumn("_ed", day).withColumn("_ek", ev_key)
-        joined = ev.join(days, (F.col("_ek") == F.col("_rk")) & (F.col("_ed") == F.col("_rd")), "inner")
+    ev = events.withColumn("_ed", day).withColumn("_ek", _key(event_key))
+    joined = ev.join(_by_day(rows, "_rt"), (F.col("_ek") == F.col("_rk")) & (F.col("_ed") == F.col("_rd")), "inner")
     return joined.select(
         *[F.col(c) for c in events.columns],
         F.col("_rf").alias(card_from),
