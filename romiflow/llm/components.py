@@ -2,9 +2,24 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from romiflow.session import output_root
+
+
+def _stored(table: DataFrame) -> DataFrame:
+    """Writes a table to the shared folder and reads it back, so that Spark knows its real size.
+
+    A checkpoint keeps the size that was estimated for its plan. A join's estimate is the product of its
+    inputs, so over many rounds the number itself grows until it fills the driver's memory.
+    """
+    path = f"{output_root(table.sparkSession)}/components/{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of `links` (two columns); a component is named by one of its nodes.
@@ -12,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every round points each node to the neighbour that comes first in a random order,
     follows these pointers up to four steps, merges nodes into where they lead, and goes
     on with the links between merged nodes. A group whose members are mostly linked to
-    each other takes one or two rounds. Links stay distributed and are checkpointed.
+    each other takes one or two rounds. Links stay distributed; every round writes its own.
     """
     links, merged = links.toDF("a", "b").where("a <> b"), None
     while merged is None or not links.isEmpty():
@@ -22,9 +37,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         for _ in range(2):
             parents = parents.join(parents.toDF("parent", "next"), "parent").select("a", F.col("next").alias("parent")).checkpoint()
         if merged is None:
-            merged = parents.toDF("node", "component")
+            merged = _stored(parents.toDF("node", "component"))
         else:
-            merged = merged.join(parents.toDF("component", "next"), "component", "left").select("node", F.coalesce("next", "component").alias("component")).checkpoint()
+            merged = merged.join(parents.toDF("component", "next"), "component", "left")
+            merged = _stored(merged.select("node", F.coalesce("next", "component").alias("component")))
         links = links.join(parents, "a").select(F.col("parent").alias("c"), F.col("b").alias("a")).join(parents, "a")
-        links = links.select(F.col("c").alias("a"), F.col("parent").alias("b")).where("a <> b").distinct().checkpoint()
+        links = _stored(links.select(F.col("c").alias("a"), F.col("parent").alias("b")).where("a <> b").distinct())
     return merged
