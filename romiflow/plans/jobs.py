@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from romiflow.config import KNOWN_SOURCES
 from romiflow.functions.campaigns import strict_allow_list
-from romiflow.plans import anomalies, attribution_models, audits, buyer_score, cohorts, direct, funnels, layers, lookups, mart, reports, restatements, staging, upserts
+from romiflow.plans import (
+    anomalies, attribution_models, audits, buyer_score, charges, cohorts, direct, funnels, layers, lookups, mart, messaging,
+    profit_confidence, reports, restatements, staging, upserts,
+)
 from romiflow.session import job_dir
 from romiflow.streaming import aggregates as stream_aggregates
 from romiflow.streaming import incremental, mart_stream
@@ -108,6 +111,22 @@ def month_close_restatement(spark: SparkSession, folder: str) -> DataFrame:
     return restatements.month_close_restatement(*_src(spark, folder, "conversions"))
 
 
+def unbacked_charges(spark: SparkSession, folder: str) -> DataFrame:
+    return charges.unbacked_charges(*_src(spark, folder, "acquisitions", "touches"))
+
+
+def partner_profit_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    return profit_confidence.partner_profit_confidence(*_src(spark, folder, "touches", "conversions", "acquisitions"))
+
+
+def scenario_returns(spark: SparkSession, folder: str) -> DataFrame:
+    return messaging.scenario_returns(*_src(spark, folder, "messages", "touches", "conversions", "email_rates", "sms_rates"))
+
+
+def message_response_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return messaging.message_response_curve(*_src(spark, folder, "messages", "touches", "conversions"))
+
+
 def user_owner(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.user_owner(*_src(spark, folder, "touches"))
 
