@@ -182,16 +182,17 @@ def unique_leads_by_partner(touches: DataFrame) -> DataFrame:
     )
 
 
-def unique_leads_approx(touches: DataFrame, lg_k: int = 14) -> DataFrame:
+def unique_leads_approx(touches: DataFrame, lg_k: int = 14, exact_up_to: int = 100) -> DataFrame:
     """Approximate distinct lead users per partner and country from HLL sketches.
 
-    Sketches count small groups exactly (they hold the distinct hashes until
-    they grow) and keep a relative error near 1% at ``lg_k`` 14 beyond that.
+    Sketches keep a relative error near 1% at ``lg_k`` 14. In groups of up to ``exact_up_to`` users
+    two equal hashes would show, so the users of groups that small are counted.
     """
-    rows = _lead_user_rows(touches)
-    return rows.groupBy(F.col("affid").alias("partner_id"), "country").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("crm_id", lg_k)).alias("lead_users_approx")
-    )
+    rows = _lead_user_rows(touches).select(F.col("affid").alias("partner_id"), "country", "crm_id")
+    estimates = rows.groupBy(*K).agg(F.hll_sketch_estimate(F.hll_sketch_agg("crm_id", lg_k)).alias("estimate"))
+    small = estimates.where(F.col("estimate") <= exact_up_to * 1.1).select(*K)
+    counts = rows.join(small, [*K], "left_semi").distinct().groupBy(*K).agg(F.count(F.lit(1)).alias("users"))
+    return estimates.join(counts, [*K], "left").select(*K, F.coalesce("users", "estimate").alias("lead_users_approx"))
 
 
 def send_attribution_summary(messages: DataFrame, touches: DataFrame) -> DataFrame:

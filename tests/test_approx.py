@@ -16,7 +16,8 @@ def _check(touches):
     assert both
     for r in both:
         assert r["lead_users"] is not None and r["lead_users_approx"] is not None, r
-        assert abs(r["lead_users_approx"] - r["lead_users"]) <= max(1.0, TOLERANCE * r["lead_users"]), r
+        allowed = TOLERANCE * r["lead_users"] if r["lead_users"] > 100 else 0
+        assert abs(r["lead_users_approx"] - r["lead_users"]) <= allowed, r
 
 
 def test_approx_within_bound_on_given_tables(spark, data_dir):
@@ -38,3 +39,10 @@ def test_approx_within_bound_on_a_large_group(spark):
     )
     assert [(f.name, f.dataType) for f in touches.schema] == [(f.name, f.dataType) for f in schema_of("touches")]
     _check(touches)
+
+
+def test_small_groups_are_exact_even_with_a_coarse_sketch(spark, data_dir):
+    touches = read_source(spark, f"{data_dir}/sf0.001", "touches")
+    exact = {(r["partner_id"], r["country"]): r["lead_users"] for r in unique_leads_by_partner(touches).collect()}
+    got = unique_leads_approx(touches, lg_k=4, exact_up_to=1000).collect()
+    assert {(r["partner_id"], r["country"]): r["lead_users_approx"] for r in got} == exact
