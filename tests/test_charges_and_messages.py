@@ -94,3 +94,15 @@ def test_reports_of_empty_tables_are_empty(spark):
     assert profit_confidence.partner_profit_confidence(t["touches"], t["conversions"], t["acquisitions"]).isEmpty()
     assert messaging.scenario_returns(t["messages"], t["touches"], t["conversions"], t["email_rates"], t["sms_rates"]).isEmpty()
     assert messaging.message_response_curve(t["messages"], t["touches"], t["conversions"]).isEmpty()
+
+
+def test_few_users_leave_a_partner_unclear(spark):
+    users = [registration("a", 0, 1), registration("a", 1, 2), registration("b", 0, 3), registration("c", 0, 4, partner="7_2")]
+    sales = [{**sale("a", 5, "CPA", 100.0), "sub_id_5": "7_1"}, {**sale("a", 6, "email", 70.0), "sub_id_5": "7_1"}]
+    cost = [{"id": 1, "partner_full_id": "7_2", "country": "mx", "status": 1, "revenue": 500.0, "created_at": at(3)}]
+    got = profit_confidence.partner_profit_confidence(table(spark, "touches", users), table(spark, "conversions", sales), table(spark, "acquisitions", cost))
+    spread = (100**2 / 3 - (100 / 3) ** 2) ** 0.5  # of the values 100, 0 and 0
+    rows = {r.partner_id: r for r in got.collect()}
+    assert {k: (r.users, r.profit, r.verdict) for k, r in rows.items()} == {"7_1": (2, 100.0, "unclear"), "7_2": (1, -500.0, "losing")}
+    assert rows["7_1"].profit_low == pytest.approx(100 - 1.96 * spread * 2**0.5)
+    assert rows["7_2"].profit_high == pytest.approx(-500 + 1.96 * spread)
