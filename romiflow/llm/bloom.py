@@ -58,8 +58,10 @@ def bloom_filter(keys: DataFrame, rows: int, twice: bool = False) -> np.ndarray:
 
     out = np.zeros(bits // 8, np.uint8)
     notes = keys.mapInArrow(first_pass, "slice int, seen binary, again binary")
-    for row in notes.groupBy("slice").applyInArrow(merge, "slice int, bits binary").toLocalIterator():
-        out[row["slice"] * SLICE // 8 :][: SLICE // 8] = np.frombuffer(row["bits"], np.uint8)
+    # One job for all slices; an iterator over the rows would run one for each partition.
+    for batch in notes.groupBy("slice").applyInArrow(merge, "slice int, bits binary").toArrow().to_batches():
+        for at, merged in zip(batch["slice"].to_pylist(), batch["bits"], strict=True):
+            out[at * SLICE // 8 :][: SLICE // 8] = np.frombuffer(merged.as_buffer(), np.uint8)
     return out
 
 

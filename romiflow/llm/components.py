@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of `links` (two columns); a component is named by one of its nodes.
 
     Every round points each node to the neighbour that comes first in a random order,
-    follows these pointers up to four steps, merges nodes into where they lead, and goes
+    follows these pointers three steps, merges nodes into where they lead, and goes
     on with the links between merged nodes. A group whose members are mostly linked to
     each other takes one or two rounds. Links stay distributed; every round writes its own.
     """
@@ -33,14 +33,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     while merged is None or not links.isEmpty():
         both = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
         order = F.least(*(F.struct(F.xxhash64(c).alias("order"), F.col(c).alias("node")) for c in "ab"))
-        parents = both.groupBy("a").agg(F.min(order)["node"].alias("parent")).checkpoint()
+        parents = first = both.groupBy("a").agg(F.min(order)["node"].alias("parent"))
         for _ in range(2):
-            parents = parents.join(parents.toDF("parent", "next"), "parent").select("a", F.col("next").alias("parent")).checkpoint()
-        if merged is None:
-            merged = _stored(parents.toDF("node", "component"))
-        else:
-            merged = merged.join(parents.toDF("component", "next"), "component", "left")
-            merged = _stored(merged.select("node", F.coalesce("next", "component").alias("component")))
+            parents = parents.join(first.toDF("parent", "next"), "parent").select("a", F.col("next").alias("parent"))
+        parents = _stored(parents)
+        merged = parents.toDF("node", "component") if merged is None else _renamed(merged, parents, "left")
         links = links.join(parents, "a").select(F.col("parent").alias("c"), F.col("b").alias("a")).join(parents, "a")
         links = _stored(links.select(F.col("c").alias("a"), F.col("parent").alias("b")).where("a <> b").distinct())
-    return merged
+    return _stored(merged)
+
+
+def joined_components(found: DataFrame, links: DataFrame) -> DataFrame:
+    """`found` (node, component) after new links between its components, or nodes that had no link before.
+
+    Only the new links are followed, so the work does not repeat what led to `found`.
+    """
+    return _stored(_renamed(found, connected_components(links), "full"))
+
+
+def _renamed(merged: DataFrame, names: DataFrame, how: str) -> DataFrame:
+    both = merged.join(names.toDF("component", "next"), "component", how)
+    return both.select(F.coalesce("node", "component").alias("node"), F.coalesce("next", "component").alias("component"))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from romiflow.llm.bloom import drop_ids
-from romiflow.llm.components import connected_components
+from romiflow.llm.components import connected_components, joined_components
 from romiflow.llm.skew import join_groups
 from romiflow.llm.words import blocks, hash_words, mix
 
@@ -121,22 +121,23 @@ def _sequences(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str) -> D
 
 
 def _verified(pairs: DataFrame, sequences: DataFrame, similarity: float) -> DataFrame:
-    """The (id, center) pairs whose texts align."""
+    """The rows of `pairs` (id, center and others) whose texts align."""
+    columns = pairs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, center = None, None
         for batch in batches:
             keep = []
-            for one, other in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
+            for one, other in zip(*(c.to_pylist() for c in batch.columns[-2:]), strict=True):
                 if other != last:
                     last, center = other, labelled_shingles(np.frombuffer(other, "<u4"))
                 keep.append(aligned_similarity(labelled_shingles(np.frombuffer(one, "<u4")), center, similarity) >= similarity)
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(columns).filter(pa.array(keep, pa.bool_()))
 
     both = pairs.join(sequences, "id").join(sequences.toDF("center", "center_sequence"), "center")
     sizes = [F.greatest(F.octet_length(c) / 4 - (SHINGLE - 1), F.lit(1)) for c in ("sequence", "center_sequence")]
     both = both.where(F.least(*sizes) >= F.greatest(*sizes) * (similarity - 1e-9))  # else too few shingles can be shared
-    return both.select("id", "center", "sequence", "center_sequence").mapInArrow(run, pairs.select("id", "center").schema)
+    return both.select(*columns, "sequence", "center_sequence").mapInArrow(run, pairs.schema)
 
 
 def _commonness(sequences: DataFrame) -> np.ndarray:
@@ -166,13 +167,14 @@ def _commonness(sequences: DataFrame) -> np.ndarray:
 
     out = np.zeros(counters, np.uint8)
     notes = sequences.mapInArrow(noted, "slice int, at binary, times binary")
-    for row in notes.groupBy("slice").applyInArrow(merge, "slice int, levels binary").toLocalIterator():
-        out[row["slice"] * SLICE :][:SLICE] = np.frombuffer(row["levels"], np.uint8)
+    for batch in notes.groupBy("slice").applyInArrow(merge, "slice int, levels binary").toArrow().to_batches():
+        for at, levels in zip(batch["slice"].to_pylist(), batch["levels"], strict=True):
+            out[at * SLICE :][:SLICE] = np.frombuffer(levels.as_buffer(), np.uint8)
     return out
 
 
 def _possible_pairs(sequences: DataFrame, similarity: float) -> DataFrame:
-    """(id, center) for every pair of texts in different components that can be as similar as wanted.
+    """id, center, component and theirs (the center's) for every pair of texts in different components that can be as similar as wanted.
 
     `sequences` has id, sequence and component. With the shingles of all texts in one
     order, rare ones first, the first shingle that two similar texts share comes early in
@@ -210,7 +212,8 @@ def _possible_pairs(sequences: DataFrame, similarity: float) -> DataFrame:
     needed = (F.col("s.size") + F.col("l.size")) * (part / 2) - 1e-6
     ordered = F.struct("s.size", "s.id") < F.struct("l.size", "l.id")
     alike = (F.col("s.component") != F.col("l.component")) & ordered & (F.least("s.left", "l.left") >= needed)
-    return small.join(large, (F.col("s.shingle") == F.col("l.shingle")) & alike).select(F.col("s.id").alias("id"), F.col("l.id").alias("center")).distinct()
+    pairs = small.join(large, (F.col("s.shingle") == F.col("l.shingle")) & alike)
+    return pairs.select("s.id", F.col("l.id").alias("center"), "s.component", F.col("l.component").alias("theirs")).distinct()
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -235,8 +238,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     members = join_groups(buckets, centers, "bucket", "members", SKETCHES * total).checkpoint()
     pairs = members.where("id <> center").select("id", "center").distinct()
     sequences = _sequences(docs, members.select("id").distinct(), id_col, text_col).checkpoint()
-    links = _verified(pairs, sequences, similarity).checkpoint()
-    found = connected_components(links)
+    found = connected_components(_verified(pairs, sequences, similarity).checkpoint())
 
     def placed() -> DataFrame:
         return members.join(found.toDF("id", "component"), "id", "left").select("id", "bucket", "center", F.coalesce("component", "id").alias("component"))
@@ -247,18 +249,17 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
 
     order = [F.min(F.struct(F.xxhash64("id", "bucket", F.lit(k)).alias("order"), F.col("id").alias("other"), F.col("component").alias("theirs"))) for k in range(CENTERS)]
     more = join_groups(placed(), mixed(F.array(*order).alias("others")), "bucket", "members", SKETCHES * total).select("id", "center", "component", F.inline("others"))
-    more = more.where("component <> theirs and other <> center").select("id", F.col("other").alias("center")).distinct()
+    more = more.where("component <> theirs and other <> center").select("id", F.col("other").alias("center"), "component", "theirs").distinct()
     more = _verified(more, sequences, similarity).checkpoint()
     if not more.isEmpty():
-        links = links.unionByName(more)
-        found = connected_components(links)
+        found = joined_components(found, more.select("component", "theirs"))
 
     unsure = join_groups(placed(), mixed(), "bucket", "members", SKETCHES * total).select("id", "component").distinct()
     unsure = sequences.join(unsure, "id").checkpoint()
     if not unsure.isEmpty():
         more = _verified(_possible_pairs(unsure, similarity), sequences, similarity).checkpoint()
         if not more.isEmpty():
-            found = connected_components(links.unionByName(more))
+            found = joined_components(found, more.select("component", "theirs"))
 
     named = texts.select("words", "copies", "id").join(found.toDF("id", "component"), "id", "left")
     named = named.select("words", "copies", "id", F.coalesce("component", "id").alias("component")).checkpoint()

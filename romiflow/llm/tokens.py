@@ -70,8 +70,13 @@ def encoder(path: str) -> Callable[[str | None], np.ndarray]:
         special_tokens={t["content"]: len(order) + k for k, t in enumerate(content["added_tokens"])},
     )
     id_of_rank = np.array([ids[token] for token in order], "<u4")
-    library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True  # their names inside a text are ordinary text
+
+    @lru_cache(1)
+    def library() -> Tokenizer:
+        """Loaded when a text needs it: it takes as much memory as all the rest, in every worker."""
+        found = Tokenizer.from_file(path)
+        found.encode_special_tokens = True  # their names inside a text are ordinary text
+        return found
 
     def encode(text: str | None) -> np.ndarray:
         if not text:
@@ -81,6 +86,6 @@ def encoder(path: str) -> Callable[[str | None], np.ndarray]:
                 return id_of_rank[merge.encode_to_numpy(_marked_words(text) if marked else text, disallowed_special=())]
             except ValueError:  # the split gave up on a very long run of white space
                 pass
-        return np.array(library.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(library().encode(text, add_special_tokens=False).ids, "<u4")
 
     return encode

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from romiflow.llm import chat_format, components, decontaminate, exact_dedup, importance, license_search, near_dedup, packing, pii, toxicity, url_rules
+from romiflow.llm import bloom, chat_format, components, decontaminate, exact_dedup, importance, license_search, near_dedup, packing, pii, toxicity, url_rules
 
 DOCS = "doc_id long, text string, key string, n_words string"  # the last two clash with names used inside
 
@@ -186,3 +186,33 @@ def test_token_ids_equal_those_of_the_whole_text():
         text = "".join(draw.choices("ab Z9'sßé×÷中。١²½.,-!&\n\t\x1c\x85　́🙂tdvem're ", k=draw.randint(0, 14)))
         ids = whole.encode(text, add_special_tokens=False).ids
         assert packing.encode(text, tokenizer_file) == b"".join(i.to_bytes(4, "little") for i in [*ids, 0]), repr(text)
+
+
+def test_new_links_join_components_that_were_found_before(spark):
+    links = lambda rows: spark.createDataFrame(rows, "a long, b long")
+    found = components.connected_components(links([(1, 2), (2, 3), (4, 5), (6, 7)]))
+    name = dict(map(tuple, found.collect()))
+    more = links([(name[1], name[5]), (8, name[4]), (9, 10)])  # 8, 9 and 10 had no link yet
+    groups = {}
+    for node, component in components.joined_components(found, more).collect():
+        groups.setdefault(component, set()).add(node)
+    assert sorted(map(sorted, groups.values())) == [[1, 2, 3, 4, 5, 8], [6, 7], [9, 10]]
+
+
+def test_a_filter_takes_one_job_for_all_its_slices(spark):
+    """Not one job for each partition, which made filters slower the more partitions a session has."""
+    held = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in held}
+    keys = spark.range(100_000).selectExpr("xxhash64(id) AS key")
+    try:
+        for key, value in held.items():
+            spark.conf.set(key, value)
+        spark.sparkContext.setJobGroup("one filter", "one filter")
+        filled = bloom.bloom_filter(keys, 100_000)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("one filter")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert bloom.possibly_in(keys.toPandas()["key"].to_numpy().view("uint64"), filled).all()
+    assert len(jobs) < 5
