@@ -37,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         for _ in range(2):
             parents = parents.join(first.toDF("parent", "next"), "parent").select("a", F.col("next").alias("parent"))
         parents = _stored(parents)
-        merged = parents.toDF("node", "component") if merged is None else _renamed(merged, parents, "left")
+        merged = parents.toDF("node", "component") if merged is None else _renamed(merged, parents)
         links = links.join(parents, "a").select(F.col("parent").alias("c"), F.col("b").alias("a")).join(parents, "a")
         links = _stored(links.select(F.col("c").alias("a"), F.col("parent").alias("b")).where("a <> b").distinct())
     return _stored(merged)
@@ -48,9 +48,11 @@ def joined_components(found: DataFrame, links: DataFrame) -> DataFrame:
 
     Only the new links are followed, so the work does not repeat what led to `found`.
     """
-    return _stored(_renamed(found, connected_components(links), "full"))
+    names = connected_components(links)
+    new = names.join(found.select(F.col("component").alias("node")).distinct(), "node", "left_anti")
+    return _stored(_renamed(found, names).unionByName(new))
 
 
-def _renamed(merged: DataFrame, names: DataFrame, how: str) -> DataFrame:
-    both = merged.join(names.toDF("component", "next"), "component", how)
-    return both.select(F.coalesce("node", "component").alias("node"), F.coalesce("next", "component").alias("component"))
+def _renamed(merged: DataFrame, names: DataFrame) -> DataFrame:
+    both = merged.join(names.toDF("component", "next"), "component", "left")
+    return both.select("node", F.coalesce("next", "component").alias("component"))
